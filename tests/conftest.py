@@ -41,3 +41,8 @@ def sf0001():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tidemark-test-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
