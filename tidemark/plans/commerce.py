@@ -31,7 +31,9 @@ from tidemark.operators.periods import (
     top_k,
     with_active_flag,
 )
-from tidemark.sources.tables import TABLE_KEYS, CommerceTables
+from tidemark.session import path_tag, work_dir
+from tidemark.sources.keyed_table import KeyedTable
+from tidemark.sources.tables import ORDERS_SCHEMA, TABLE_KEYS, CommerceTables
 
 YEAR = 2017
 STATUS = "delivered"
@@ -317,6 +319,26 @@ def orders_latest_snapshot_frame(orders: DataFrame) -> DataFrame:
     return latest_per_key(orders, ["order_id"], ["extracted_at"])
 
 
+def order_snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The current-orders table at ``path``: keyed by order_id, newest ``extracted_at`` wins."""
+    return KeyedTable(spark, path, ["order_id"], ["extracted_at"], rule="row")
+
+
+def merge_order_extracts(spark: SparkSession, path: str, extracts: DataFrame) -> DataFrame:
+    """Merge a batch of order extracts into the current-orders table at ``path`` and read it back.
+
+    Keeping the newest row per key is associative and idempotent, so batches
+    may arrive in any order, and merging one again changes nothing.
+    """
+    return order_snapshot_table(spark, path).upsert(extracts.select(*ORDERS_SCHEMA.fieldNames()))
+
+
+def orders_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Current state of every order, kept as a keyed table in the shared work folder."""
+    t = _tables(spark, base)
+    return merge_order_extracts(spark, work_dir(spark, "orders_latest_snapshot", path_tag(base)), t.orders)
+
+
 def approx_monthly_distinct_sellers(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct sellers with a delivered order per month, all years (HyperLogLog++)."""
     t = _tables(spark, base)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip_newlines
-from tidemark.operators.checks import latest_per_key
 from tidemark.plans import landed as L
 from tidemark.plans import playlists as P
+from tidemark.session import path_tag, work_dir
 from tidemark.sources import landed as src
+from tidemark.sources.keyed_table import KeyedTable
 
 
 def crawl_times(listing: DataFrame) -> DataFrame:
@@ -153,6 +154,11 @@ def playlist_track_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- upserted current views
+#
+# Each view is a keyed table under the session's shared work folder. The rows of
+# every accepted crawl are merged in, each carrying its crawl time, so a newer
+# accepted crawl overwrites (tracks) or replaces (playlists, categories) the
+# rows of its keys, whatever the order in which crawls are merged.
 
 def _accepted_with_time(landed: L.Landed, items: DataFrame) -> DataFrame:
     verdict = P.accepted_crawls(landed, items).where("accepted").select("crawl_id")
@@ -160,50 +166,67 @@ def _accepted_with_time(landed: L.Landed, items: DataFrame) -> DataFrame:
     return verdict.join(times, "crawl_id", "inner")
 
 
-def current_playlist_tracks_frame(landed: L.Landed) -> DataFrame:
-    """Links of each playlist to its tracks from the latest accepted crawl that listed it."""
+def playlist_track_updates(landed: L.Landed) -> DataFrame:
+    """Playlist-to-track links of every accepted crawl that listed the playlist, with its crawl time."""
     items = L.assembled_items(landed.docs, landed.pages)
     accepted = _accepted_with_time(landed, items)
     listed = (L.listing_entries(landed.listing).select("crawl_id", "playlist_id").distinct()
                .join(accepted, "crawl_id", "inner"))
-    latest = latest_per_key(listed, ["playlist_id"], ["crawl_time", "crawl_id"]).select("playlist_id", "crawl_id")
-    return (items.join(latest, ["crawl_id", "playlist_id"], "inner")
+    return (items.join(listed, ["crawl_id", "playlist_id"], "inner")
                  .select("playlist_id", "crawl_id", "item_position",
-                         F.col("added_at").alias("playlist_added_at"), F.col("track.id").alias("track_id")))
+                         F.col("added_at").alias("playlist_added_at"), F.col("track.id").alias("track_id"),
+                         "crawl_time"))
 
 
-def current_tracks_frame(landed: L.Landed) -> DataFrame:
-    """Each track id's row from the latest accepted crawl holding it."""
+def track_updates(landed: L.Landed) -> DataFrame:
+    """Each track id's row in every accepted crawl holding it, with the crawl time."""
     items = L.assembled_items(landed.docs, landed.pages)
     accepted = _accepted_with_time(landed, items)
     tracks = (L.track_rows(items).where(F.col("id").isNotNull()).distinct()
               .join(accepted, "crawl_id", "inner"))
-    latest = latest_per_key(tracks, ["id"], ["crawl_time", "crawl_id"])
-    return latest.select("id", "crawl_id", "album_type", "name", "popularity", "uri")
+    return tracks.select("id", "crawl_id", "album_type", "name", "popularity", "uri", "crawl_time")
 
 
-def current_category_playlists_frame(landed: L.Landed) -> DataFrame:
-    """Listing entries of each category's latest accepted crawl."""
+def category_playlist_updates(landed: L.Landed) -> DataFrame:
+    """Listing entries of every accepted crawl with its category and crawl time."""
     items = L.assembled_items(landed.docs, landed.pages)
     accepted = _accepted_with_time(landed, items)
     cats = crawl_times(landed.listing).select("crawl_id", "category_id")
-    latest = latest_per_key(accepted.join(cats, "crawl_id"), ["category_id"], ["crawl_time", "crawl_id"])
     entries = L.listing_entries(landed.listing).drop("category_id")
-    return (entries.join(latest.select("crawl_id", "category_id"), "crawl_id", "inner")
+    return (entries.join(accepted.join(cats, "crawl_id"), "crawl_id", "inner")
                    .select("category_id", "crawl_id", F.col("playlist_id").alias("id"), "name", "snapshot_id",
-                           strip_newlines("description").alias("description"), "total_tracks"))
+                           strip_newlines("description").alias("description"), "total_tracks", "crawl_time"))
+
+
+CURRENT_VIEWS = {
+    # name: (keys, merge rule, update builder)
+    "current_playlist_tracks": (["playlist_id"], "group", playlist_track_updates),
+    "current_tracks": (["id"], "row", track_updates),
+    "current_category_playlists": (["category_id"], "group", category_playlist_updates),
+}
+
+
+def current_view(spark: SparkSession, name: str, table_path: str, landed: L.Landed) -> DataFrame:
+    """Merge the accepted crawls of ``landed`` into the keyed table at ``table_path`` and read it back."""
+    keys, rule, updates = CURRENT_VIEWS[name]
+    table = KeyedTable(spark, table_path, keys, ["crawl_time", "crawl_id"], rule=rule)
+    return table.upsert(updates(landed)).drop("crawl_time")
+
+
+def _current_job(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return current_view(spark, name, work_dir(spark, "current", name, path_tag(base)), L.Landed.read(spark, base))
 
 
 def current_playlist_tracks(spark: SparkSession, base: str) -> DataFrame:
     """Upserted current track list of every playlist, from its latest accepted crawl."""
-    return current_playlist_tracks_frame(L.Landed.read(spark, base))
+    return _current_job(spark, base, "current_playlist_tracks")
 
 
 def current_tracks(spark: SparkSession, base: str) -> DataFrame:
     """Upserted current track catalogue, one row per track id."""
-    return current_tracks_frame(L.Landed.read(spark, base))
+    return _current_job(spark, base, "current_tracks")
 
 
 def current_category_playlists(spark: SparkSession, base: str) -> DataFrame:
     """Upserted current playlist records of each category's latest accepted crawl."""
-    return current_category_playlists_frame(L.Landed.read(spark, base))
+    return _current_job(spark, base, "current_category_playlists")
