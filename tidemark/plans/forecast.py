@@ -45,10 +45,11 @@ def weekly_history(daily: DataFrame, kept: DataFrame) -> DataFrame:
     weekly = (C.weekly_sales(daily).join(F.broadcast(kept.select("product_category")), "product_category",
                                           "left_semi")
                .select("product_category", "placed_week", F.col("total_price").cast("double").alias("_w")))
-    last = weekly.agg(F.max("placed_week").alias("_last"))
-    span = weekly.groupBy("product_category").agg(F.min("placed_week").alias("_first")).crossJoin(last)
+    # The last week in the data is one value, read as a scalar and used as a literal.
+    last = weekly.agg(F.max("placed_week")).first()[0]
+    span = weekly.groupBy("product_category").agg(F.min("placed_week").alias("_first"))
     spine = span.select("product_category", "_first",
-                        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("placed_week"))
+                        F.explode(F.sequence("_first", F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("placed_week"))
     return (spine.join(weekly, ["product_category", "placed_week"], "left")
                  .select("product_category", "placed_week",
                          (F.datediff("placed_week", "_first") / 7).cast("int").alias("week_index"),
