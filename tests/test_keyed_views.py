@@ -57,3 +57,26 @@ def test_current_tracks_are_latest_accepted(spark, sf001):
     want = [tuple(r[c] for c in ("id", "crawl_id", "album_type", "name", "popularity", "uri"))
             for _, r in best.values()]
     assert_same_rows(crawls.current_tracks(spark, sf001).collect(), want)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), ["k"], ["v"], rule="row", buckets=8)
+    table.merge(spark.createDataFrame([(f"k{i}", 1, "a") for i in range(100)], "k string, v int, x string"), 0)
+    # One key, an older and a newer row for it, and NULL keys in a later batch.
+    table.merge(spark.createDataFrame([("k5", 2, "b"), ("k5", 0, "c")], "k string, v int, x string"), 1)
+    manifest = table.manifest(1)
+    assert len(manifest) == 8 and sorted(manifest.values()).count(1) == 1
+    table.merge(spark.createDataFrame([(None, 3, "n"), (None, 4, "m")], "k string, v int, x string"), 2)
+    got = {r.k: (r.v, r.x) for r in table.read().collect()}
+    assert len(got) == 101 and got["k5"] == (2, "b") and got["k6"] == (1, "a") and got[None] == (4, "m")
+    # Replaying version 1 gives the same rows as before.
+    table.merge(spark.createDataFrame([("k5", 2, "b"), ("k5", 0, "c")], "k string, v int, x string"), 1)
+    assert {r.k: (r.v, r.x) for r in table.read(1).collect()}["k5"] == (2, "b")
+
+
+def test_sum_rule_adds_counts(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "c"), ["d"], rule="sum", sums=["n"], buckets=4)
+    table.merge(spark.createDataFrame([("a", 1), ("b", 2)], "d string, n long"), 0)
+    table.merge(spark.createDataFrame([("a", 5), ("c", 1)], "d string, n long"), 1)
+    assert {r.d: r.n for r in table.read().collect()} == {"a": 6, "b": 2, "c": 1}
+    assert {r.d: r.n for r in table.read(0).collect()} == {"a": 1, "b": 2}

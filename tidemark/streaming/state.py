@@ -37,17 +37,12 @@ def add_counts(spark: SparkSession, path: str, batch: DataFrame, batch_id: int,
                sums: Sequence[str]) -> None:
     """Write version ``batch_id`` = version ``batch_id - 1`` plus the batch's counts, summed per key.
 
-    The table is small (one row per key), so it is rewritten whole; the batch
-    itself is aggregated first, so its size does not matter.
+    The batch is aggregated per key first, so only one row per key it touches
+    reaches the merge, and only the buckets holding those keys are rewritten.
     """
-    table = KeyedTable(spark, path, keys, [BATCH], rule="row")
+    table = KeyedTable(spark, path, keys, rule="sum", sums=sums)
     increments = batch.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-    previous = table.read(batch_id - 1) if batch_id > 0 else None
-    rows = increments if previous is None else previous.drop(BATCH).unionByName(increments)
-    totals = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-    (totals.withColumn(BATCH, F.lit(batch_id).cast("long"))
-           .repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
-           .write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={batch_id}"))
+    table.merge(increments, batch_id)
 
 
 def read_result(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
