@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "tidemark") -> SparkSession:
+                  app_name: str = "tidemark", checkpoint_dir: str | None = None) -> SparkSession:
     """Return a session with adaptive execution and UTC timestamps.
 
     On a cluster leave ``master`` and ``shuffle_partitions`` unset so the
@@ -23,9 +23,15 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+               .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Streams keep one state row per key ever seen; RocksDB keeps it off the JVM heap.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        # Only for sessions whose cluster names no shared folder, such as local runs.
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
