@@ -1,4 +1,4 @@
-"""Row comparison between a Spark result and a DuckDB reference query."""
+"""Row comparison between a Spark result and a DuckDB query."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def assert_same_rows(spark_rows, duck, ordered: bool = False):
     b = [tuple(_norm(v) for v in r) for r in duck]
     if not ordered:
         a, b = normalise(a), normalise(b)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs SQL {len(b)}"
     for x, y in zip(a, b):
         assert len(x) == len(y)
         for u, w in zip(x, y):

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck_rows
 from tidemark.plans import commerce, crawls
 from tidemark.plans import landed as L
-from tidemark.plans.reference_sql import load_sql
+from tidemark.plans.statements import load_sql
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.tables import read_table
 
 
-def test_order_snapshot_matches_reference(spark, sf001):
+def test_order_snapshot_matches_sql(spark, sf001):
     got = commerce.orders_latest_snapshot(spark, sf001)
     assert_same_rows(got.collect(), duck_rows(load_sql("orders_latest_snapshot"), sf001))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_rows
 from tidemark.plans import playlists
-from tidemark.plans.reference_sql import load_sql
+from tidemark.plans.statements import load_sql
 from tidemark.sources.landed import LANDED_TABLES, read_landed_raw
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming import commerce as cs

@@ -1,4 +1,4 @@
-"""Reference SQL, one file per query in ``plans/sql``, stating each result in plain SQL.
+"""SQL statements, one file per query in ``plans/sql``, stating each result in plain SQL.
 
 The statements use DuckDB's dialect over views named like the input tables.
 Tests run them next to the Spark jobs and compare the rows.
