@@ -143,3 +143,24 @@ def test_playlist_tables_written_once_crawls_complete(spark, sf001, scratch):
             assert got[cid].tracks_records == want.track_rows
             assert got[cid].playlist_track_id_records == want.playlist_track_rows
             assert got[cid].category_playlist_records == want.category_playlist_rows
+
+
+def test_stream_tables_read_back_like_batch_tables(spark, sf001, scratch):
+    landing = os.path.join(scratch, "landing")
+    raw = os.path.join(scratch, "raw")
+    out = os.path.join(scratch, "tables")
+    status = os.path.join(scratch, "status")
+    for t in LANDED_TABLES:
+        land(read_landed_raw(spark, sf001, t), landing, t)
+    ls.ingest(spark, landing, raw, os.path.join(scratch, "ck_ingest"))
+    ls.playlist_tables(spark, raw, out, status, os.path.join(scratch, "ck_pt"))
+    batch = playlists.accepted_tables(spark, sf001)
+
+    def csv_text(rows):
+        # An empty string reads back from CSV as NULL, as the sink documents.
+        return [tuple(None if v == "" else v for v in r) for r in rows]
+
+    for name in playlists.TABLE_NAMES:
+        got = ls.accepted_table(spark, out, status, name)
+        want = batch[name].select(*got.columns)
+        assert_same_rows(csv_text(got.collect()), csv_text(want.collect()))

@@ -224,6 +224,31 @@ def playlist_tables(spark: SparkSession, raw_path: str, out_dir: str, status_pat
     return df
 
 
+def table_schema(spark: SparkSession, name: str) -> T.StructType:
+    """Schema of one of the six playlist tables, from the plan alone (no job runs)."""
+    empty = landed_from_raw(spark.createDataFrame([], RAW_SCHEMA))
+    items = L.assembled_items(empty.docs, empty.pages)
+    accepted = spark.createDataFrame([], "crawl_id bigint")
+    return P.build_tables(empty, items, accepted)[name].schema
+
+
+def accepted_table(spark: SparkSession, out_dir: str, status_path: str, name: str) -> DataFrame:
+    """Rows of one playlist table written by the stream, for crawls whose latest verdict is accepted.
+
+    A crawl written as accepted and rejected by a later row keeps its files,
+    so readers go through the status table rather than the folder alone.
+    """
+    schema = table_schema(spark, name)
+    data = T.StructType([f for f in schema.fields if f.name != "crawl_id"])
+    path = f"{out_dir.rstrip('/')}/{name}"
+    rows = csv_sink.read_csv_table(spark, path, data)
+    status = state.read_result(spark, status_path, ["crawl_id"])
+    if status is None:
+        return spark.createDataFrame([], schema)
+    ok = status.where("accepted").select("crawl_id")
+    return rows.join(ok, "crawl_id", "left_semi").select(*schema.fieldNames())
+
+
 # --------------------------------------------------------------------------- jobs over a folder
 
 def _root(spark: SparkSession, name: str, base: str) -> str:
