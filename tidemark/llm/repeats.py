@@ -8,15 +8,17 @@ Not every byte needs a rank. The first ranks, of 32-byte strings, are taken at
 anchors only: positions whose string hash is least in some window of 169
 positions. Any 200-byte string holds such a window, and copies of it hold the
 same anchors, so it is enough to look around anchors that occur more than once.
-Spark counts anchor ranks, drops the unique ones and sorts the rest by rank;
-positions around anchors of one rank then meet in one task, where doubling goes
-on from 50 to 100 to 200 bytes until a position is unique or has reached the
-full length.
+Spark sorts anchors by rank and then by the rank of all 368 bytes that a repeat
+over them could touch. Unique anchors leave, and those whose whole surroundings
+occur again are done. What is left lies at the edges of copies: there, positions
+around anchors of one rank meet in one task, and doubling goes on from 50 to 100
+to 200 bytes until a position is unique or has reached the full length.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -94,6 +96,41 @@ def _stretch(at: int, size: int, length: int) -> tuple[int, int]:
     return max(0, at + ANCHOR_BYTES - length), min(size, at + length)
 
 
+def settle_whole_stretches(batches):
+    """Sort out anchors by the hash of everything around them, from rows in order of ``name`` and ``whole``.
+
+    An anchor whose whole stretch occurs again is done: all of it is covered
+    (``open`` is false). Where an anchor name has different stretches, one of
+    each goes on to be compared in part (``open`` is true). Unique names end
+    here. Only two rows are held over from batch to batch, however common a
+    name is.
+    """
+    held, mixed = None, None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None and not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks() if held or batch else None
+        if rows is None:
+            return
+        # The first row was dealt with before; the last one waits for its successor.
+        done, stop = (1 if held is not None and held.num_rows == 2 else 0), rows.num_rows - (batch is not None)
+        name, whole = rows.column("name").to_numpy(), rows.column("whole").to_numpy()
+        same_name = name[1:] == name[:-1]
+        same = np.concatenate([[False], same_name & (whole[1:] == whole[:-1]), [False]])
+        covered = np.arange(done, stop)[(same[:-1] | same[1:])[done:stop]]
+        other = np.flatnonzero(same_name & (whole[1:] != whole[:-1])) + 1
+        other = other[(other >= done) & (other < stop)]
+        first = other[np.unique(name[other], return_index=True)[1]]
+        first = first[name[first] != mixed] if mixed is not None else first
+        for places, is_open in ((covered, False), (np.union1d(other, first - 1), True)):
+            taken = rows.take(pa.array(places)).combine_chunks()
+            yield from taken.select(["name", "doc_id", "tag", "at"]).append_column(
+                "open", pa.array(np.full(len(places), is_open))).to_batches()
+        if len(other):
+            mixed = name[other[-1]]
+        held = rows.slice(max(0, rows.num_rows - 2)).combine_chunks().to_batches()[0]
+
+
 def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 8192,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, text, spans array<struct<start,end>>``.
@@ -113,34 +150,37 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 8192,
             for first, offsets, data in slices(batch.column("text")):
                 at, names = anchors(data, offsets, length)
                 row = np.searchsorted(offsets, at, "right") - 1
-                yield pa.record_batch([pa.array(names.view(np.int64)), batch.column("doc_id").take(pa.array(row + first)),
+                begin = np.maximum(offsets[row], at + ANCHOR_BYTES - length)
+                whole = Sums(data).between(begin, np.minimum(offsets[row + 1], at + length))
+                whole = mix(whole + (at - begin).view(np.uint64))
+                yield pa.record_batch([pa.array(names.view(np.int64)), pa.array(whole.view(np.int64)),
+                                       batch.column("doc_id").take(pa.array(row + first)),
                                        batch.column("tag").take(pa.array(row + first)), pa.array(at - offsets[row])],
-                                      names=["name", "doc_id", "tag", "at"])
-
-    found = texts.mapInArrow(find, f"name long, doc_id {id_type}, tag long, at long")
-    common = found.groupBy("name").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("name")
-    repeated = settle(found.join(common, "name", "left_semi"))
+                                      names=["name", "whole", "doc_id", "tag", "at"])
 
-    places = (meet_in_blocks(repeated, "name", "at", block_rows).distinct()
+    found = texts.mapInArrow(find, f"name long, whole long, doc_id {id_type}, tag long, at long")
+    ranked = settle(found.repartition("name").sortWithinPartitions("name", "whole")
+                         .mapInArrow(settle_whole_stretches, f"name long, doc_id {id_type}, tag long, at long, open boolean"))
+    places = (meet_in_blocks(ranked.where("open").select("name", "doc_id", "tag", "at"), "name", "at", block_rows)
               .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"))
-              .agg(F.collect_list(F.struct("meet", "at")).alias("places")))
+              .agg(F.collect_set(F.struct("meet", "at")).alias("places")))
     same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag"))
 
     def cut_out(batches):
+        names = ["meet", "doc_id", "tag", "at", "stretch"]
         for batch in batches:
+            kinds = [pa.int64(), batch.column("doc_id").type, pa.int64(), pa.int64(), pa.binary()]
             columns = ([], [], [], [], [])
-            for doc, tag, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag", "text", "places"))):
-                raw = text.encode()
-                for place in places:
+            for doc, tag, text, places in zip(*(batch.column(c) for c in ("doc_id", "tag", "text", "places"))):
+                raw = text.as_py().encode()
+                for place in places.as_py():
                     start, end = _stretch(place["at"], len(raw), length)
-                    for column, value in zip(columns, (place["meet"], doc, tag, place["at"], raw[start:end])):
+                    for column, value in zip(columns, (place["meet"], doc.as_py(), tag.as_py(), place["at"], raw[start:end])):
                         column.append(value)
-            meet, doc, tag, at, stretch = columns
-            for i in range(0, len(meet), 10_000):
-                part = slice(i, i + 10_000)
-                yield pa.record_batch([pa.array(meet[part], pa.int64()), pa.array(doc[part], batch.column("doc_id").type),
-                                       pa.array(tag[part], pa.int64()), pa.array(at[part], pa.int64()),
-                                       pa.array(stretch[part], pa.binary())], names=["meet", "doc_id", "tag", "at", "stretch"])
+                if len(columns[0]) >= 5_000:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+                    columns = ([], [], [], [], [])
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
     def double(batches):
         for group in whole_groups(batches, "meet"):
@@ -167,23 +207,29 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 8192,
                     .mapInArrow(cut_out, f"meet long, doc_id {id_type}, tag long, at long, stretch binary")
                     .repartition("meet").sortWithinPartitions("meet")
                     .mapInArrow(double, f"doc_id {id_type}, tag long, start long, end long"))
+    # Ends may lie past the text's; they are cut when pieces are joined.
+    covered = covered.unionByName(ranked.where("not open").select(
+        "doc_id", "tag", F.greatest(F.lit(0), F.col("at") + ANCHOR_BYTES - length).cast("long").alias("start"),
+        (F.col("at") + length).alias("end")))
     pieces = (covered.groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"))
                      .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("pieces")))
     joined = texts.join(pieces, same_text, "left").select("doc_id", "text", "pieces")
-    return joined.select("doc_id", "text", joined_pieces("pieces").alias("spans"))
+    return joined.select("doc_id", "text", joined_pieces("pieces", F.octet_length("text")).alias("spans"))
 
 
 @F.pandas_udf(T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))
-def joined_pieces(column: pd.Series) -> pd.Series:
-    """Sorted pieces with those that overlap or touch made one."""
+def joined_pieces(column: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Sorted pieces with those that overlap or touch made one, cut at the text's size."""
     out = []
-    for pieces in column:
+    for pieces, size in zip(column, sizes):
         spans: list[dict] = []
         for piece in pieces if pieces is not None else ():
             if spans and piece["start"] <= spans[-1]["end"]:
                 spans[-1]["end"] = max(spans[-1]["end"], piece["end"])
             else:
                 spans.append({"start": piece["start"], "end": piece["end"]})
+        if spans:
+            spans[-1]["end"] = min(spans[-1]["end"], size)
         out.append(spans)
     return pd.Series(out)
 
