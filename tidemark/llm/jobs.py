@@ -46,7 +46,7 @@ def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Each document's text without lines that match an earlier line of the corpus."""
-    return remove_repeated_lines(read_documents(spark, base)).select("doc_id", "n_lines", "n_removed", "text")
+    return remove_repeated_lines(read_documents(spark, base).select("doc_id", "text"))
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -30,6 +30,8 @@ RARITY_BITS = 18
 #: A word's number: 8 bits for how common it is, then 34 bits of its hash.
 HASH_BITS = 34
 LEAST_WORDS = 5
+#: Bits of a set's parity bitmap: 64 in one number, the others beside size and position.
+BITMAP = 88
 
 
 class Lines:
@@ -58,8 +60,10 @@ class Lines:
         mixed = mix(self.words)
         if len(self.size):
             self.set = mix(np.add.reduceat(mixed, self.first)).view(np.int64)
-            self.bits = [np.bitwise_xor.reduceat(np.where(mixed >> np.uint64(6) & np.uint64(1) == half,
-                         np.uint64(1) << (mixed & np.uint64(63)), np.uint64(0)), self.first) for half in (0, 1)]
+            place = mixed % np.uint64(BITMAP)
+            flag = np.uint64(1) << (place & np.uint64(63))
+            low = place < 64
+            self.bits = [np.bitwise_xor.reduceat(np.where(part, flag, np.uint64(0)), self.first) for part in (low, ~low)]
         else:
             self.set, self.bits = np.empty(0, np.int64), [np.empty(0, np.uint64)] * 2
 
@@ -88,21 +92,30 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     return np.minimum(255, 6 * np.log2(out + 1)).astype(np.uint64)
 
 
-def lines_that_meet(key, size, at, bits, kinds, similarity: float) -> np.ndarray:
-    """Flags for rows, sorted by ``key``, that pass the filters with another set of their key."""
-    flagged = np.zeros(len(key), bool)
-    left, apart = np.arange(len(key) - 1), 1
+def sets_that_meet(words, sets, bits, sizes, similarity: float) -> np.ndarray:
+    """Indices of rows that pass the filters with another set of their word; each set counts once.
+
+    ``sizes`` packs a set's size, the word's position and more of the bitmap.
+    """
+    order = np.lexsort((sets, sizes, words))
+    fresh = np.concatenate([[True], (words[order[1:]] != words[order[:-1]]) | (sets[order[1:]] != sets[order[:-1]])])
+    order = order[fresh]
+    words, sets, bits, sizes = words[order], sets[order], bits[order], sizes[order]
+    size, at, more = sizes >> 40, sizes >> 24 & 0xFFFF, sizes & 0xFFFFFF
+    flagged = np.zeros(len(order), bool)
+    left, apart = np.arange(len(order)), 1
     while True:
-        left = left[left < len(key) - apart]
-        left = left[key[left] == key[left + apart]]
-        if not len(left):
-            return flagged
+        left = left[:np.searchsorted(left, len(order) - apart)]
         right = left + apart
-        a, b = size[left], size[right]
-        needed = np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
-        possible = np.minimum(a - at[left], b - at[right])
-        differ = sum(np.bitwise_count(x[left] ^ x[right]).astype(np.int64) for x in bits)
-        good = (possible >= needed) & (differ <= a + b - 2 * needed) & (kinds[left] != kinds[right])
+        # Sets of a word come by size, so beyond the first one that is too large all are.
+        going = (words[left] == words[right]) & (size[left] >= similarity * size[right] - 1e-9)
+        left, right = left[going], right[going]
+        if not len(left):
+            return order[flagged]
+        both = size[left] + size[right]
+        needed = np.ceil(similarity / (1 + similarity) * both - 1e-9)
+        differ = np.bitwise_count((bits[left] ^ bits[right]).view(np.uint64)).astype(np.int64) + np.bitwise_count(more[left] ^ more[right])
+        good = (differ <= both - 2 * needed) & (np.minimum(size[left] - at[left], size[right] - at[right]) >= needed)
         flagged[left[good]] = flagged[right[good]] = True
         apart += 1
 
@@ -140,8 +153,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_rows:
     document one copy of the text counts as the earlier one, so all of them keep
     the same lines. Added columns replace any of the same name.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    texts = texts.where("text is not null").withColumn("tag", F.xxhash64("text", "doc_id"))
+    tagged = docs.drop("n_lines", "n_removed").withColumn("_tag", F.xxhash64(text_col, id_col))
+    texts = tagged.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col("_tag").alias("tag"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     common = docs.sparkSession.sparkContext.broadcast(word_rarity(texts))
 
@@ -160,40 +173,50 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_rows:
         for batch in batches:
             for _, lines in lines_of(batch.column("text")):
                 word, line, at = lines.prefix(similarity)
+                # A set that is repeated in this slice posts its words once.
+                once = np.zeros(len(lines.set), bool)
+                once[np.unique(lines.set, return_index=True)[1]] = True
+                word, line, at = word[once[line]], line[once[line]], at[once[line]]
+                sizes = lines.size[line] << 40 | np.minimum(at, 0xFFFF) << 24 | lines.bits[1][line].astype(np.int64)
                 yield pa.record_batch([pa.array(lines.words[word].view(np.int64)), pa.array(lines.set[line]),
-                                       *(pa.array(b[line].view(np.int64)) for b in lines.bits),
-                                       pa.array(lines.size[line] << 32 | at)], names=["word", "set", "bits_a", "bits_b", "size_at"])
+                                       pa.array(lines.bits[0][line].view(np.int64)), pa.array(sizes)], names=["word", "set", "bits", "sizes"])
 
     def meet(batches):
         for group in whole_groups(batches, "word"):
-            column = {name: group.column(name).to_numpy() for name in group.column_names}
-            flags = lines_that_meet(column["word"], column["size_at"] >> 32, column["size_at"] & 0xFFFFFFFF,
-                                    [column["bits_a"].view(np.uint64), column["bits_b"].view(np.uint64)], column["set"], similarity)
-            yield pa.record_batch([pa.array(np.unique(column["set"][flags]))], names=["set"])
+            found = sets_that_meet(*(group.column(name).to_numpy() for name in ("word", "set", "bits", "sizes")), similarity)
+            yield pa.record_batch([group.column(name).combine_chunks().take(pa.array(found)) for name in ("word", "set")],
+                                  names=["word", "set"])
 
     lines = settle(texts.mapInArrow(index, f"set long, doc_id {id_type}, tag long, line long"))
     place = F.struct("doc_id", "tag", "line")
     firsts = lines.groupBy("set").agg(F.min(place).alias("first"))
-    postings = texts.mapInArrow(post, "word long, set long, bits_a long, bits_b long, size_at long")
-    near = (postings.repartition("word").sortWithinPartitions("word", "set").mapInArrow(meet, "set long").distinct())
-    # The first line of each class that may match another, with its prefix words and whole set.
-    wanted = (settle(near.join(firsts, "set")).select("set", "first.*")
-              .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"))
-              .agg(F.collect_list(F.struct("line", "set")).alias("wanted")))
-    same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag"))
+    near = settle(texts.select("text").mapInArrow(post, "word long, set long, bits long, sizes long")
+                       .repartition("word").sortWithinPartitions("word").mapInArrow(meet, "word long, set long"))
+    # Where the words of sets that may match are to be fetched: from the first line with each set.
+    wanted = (meet_in_blocks(near, "word", "set", block_rows).join(firsts, "set").select("meet", "set", "first.*")
+              .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag2"))
+              .agg(F.collect_set(F.struct("line", "meet")).alias("wanted")))
+    same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag2"))
 
     def fetch(batches):
+        names = ["meet", "doc_id", "tag", "line", "set", "words"]
         for batch in batches:
-            asked = [{w["line"] for w in row} for row in batch.column("wanted").to_pylist()]
+            asked = [{} for _ in range(batch.num_rows)]
+            for lines_asked, row in zip(asked, batch.column("wanted").to_pylist()):
+                for w in row:
+                    lines_asked.setdefault(w["line"], []).append(w["meet"])
             for first, lines in lines_of(batch.column("text")):
-                chosen = np.array([n in asked[first + r] for r, n in zip(lines.row.tolist(), lines.number.tolist())], bool)
-                word, line, _ = lines.prefix(similarity)
-                word, line = word[chosen[line]], line[chosen[line]]
-                row = pa.array(first + lines.row[line])
-                sets = [lines.words[lines.first[i]:lines.first[i] + lines.size[i]].tobytes() for i in line]
-                yield pa.record_batch([pa.array(lines.words[word].view(np.int64)), batch.column("doc_id").take(row),
-                                       batch.column("tag").take(row), pa.array(lines.number[line]), pa.array(lines.set[line]),
-                                       pa.array(sets, pa.binary())], names=["word", "doc_id", "tag", "line", "set", "words"])
+                meets, line = [], []
+                for i, (r, n) in enumerate(zip(lines.row.tolist(), lines.number.tolist())):
+                    for m in asked[first + r].get(n, ()):
+                        meets.append(m)
+                        line.append(i)
+                for at in range(0, len(line), 5_000):
+                    part = np.array(line[at:at + 5_000])
+                    row = pa.array(first + lines.row[part])
+                    sets = [lines.words[lines.first[i]:lines.first[i] + lines.size[i]].tobytes() for i in part]
+                    yield pa.record_batch([pa.array(meets[at:at + 5_000]), batch.column("doc_id").take(row), batch.column("tag").take(row),
+                                           pa.array(lines.number[part]), pa.array(lines.set[part]), pa.array(sets, pa.binary())], names=names)
 
     def verify(batches):
         for group in whole_groups(batches, "meet"):
@@ -206,24 +229,23 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_rows:
                     gone += [begin + i for i in later_matches(sets, similarity)]
             yield pa.record_batch([pa.array(np.unique(kinds[gone]) if gone else np.empty(0, np.int64))], names=["set"])
 
-    fetched = settle(texts.join(wanted, same_text).select("doc_id", "tag", "text", "wanted")
-                     .mapInArrow(fetch, f"word long, doc_id {id_type}, tag long, line long, set long, words binary"))
-    matched = (meet_in_blocks(fetched, "word", "set", block_rows).repartition("meet")
-               .sortWithinPartitions("meet", "doc_id", "tag", "line").mapInArrow(verify, "set long").distinct()
-               .withColumn("matched", F.lit(True)))
-
+    # One plan from here on, so texts are shuffled once for fetching words and for cutting lines.
+    matched = (texts.join(wanted, same_text).select("doc_id", "tag", "text", "wanted")
+                    .mapInArrow(fetch, f"meet long, doc_id {id_type}, tag long, line long, set long, words binary")
+                    .repartition("meet").sortWithinPartitions("meet", "doc_id", "tag", "line")
+                    .mapInArrow(verify, "set long").distinct().withColumn("matched", F.lit(True)))
     gone = (lines.join(firsts, "set").join(matched, "set", "left")
                  .where(F.col("matched") | (place != F.col("first")))
-                 .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"))
+                 .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag2"))
                  .agg(F.collect_set("line").alias("_gone")))
     parts = F.split(F.col(text_col), "\n", -1)
     gone_or_none = F.coalesce("_gone", F.array().cast("array<bigint>"))
     left = F.filter(F.transform(parts, lambda x, i: F.struct(x.alias("x"), i.cast("long").alias("i"))),
                     lambda x: ~F.array_contains(gone_or_none, x["i"]))
-    same_row = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col, id_col) == F.col("_tag"))
-    return (docs.join(gone, same_row, "left")
-                .withColumn("n_lines", F.coalesce(F.size(parts), F.lit(0)).cast("long"))
-                .withColumn("n_removed", F.size(gone_or_none).cast("long"))
-                .withColumn(text_col, F.when(F.col("n_removed") > 0, F.array_join(F.transform(left, lambda x: x["x"]), "\n"))
-                            .otherwise(F.col(text_col)))
-                .drop("_id", "_tag", "_gone"))
+    same_row = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_tag") == F.col("_tag2"))
+    return (tagged.join(gone, same_row, "left")
+                  .withColumn("n_lines", F.coalesce(F.size(parts), F.lit(0)).cast("long"))
+                  .withColumn("n_removed", F.size(gone_or_none).cast("long"))
+                  .withColumn(text_col, F.when(F.col("n_removed") > 0, F.array_join(F.transform(left, lambda x: x["x"]), "\n"))
+                              .otherwise(F.col(text_col)))
+                  .drop("_id", "_tag", "_tag2", "_gone"))
