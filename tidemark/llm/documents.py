@@ -93,3 +93,12 @@ def whole_groups(batches, key: str):
         held = [batch.slice(cut)]
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+
+
+def split_at_groups(table: pa.Table, key: str, rows: int):
+    """Cut a table of whole groups into parts of about ``rows`` rows, again of whole groups."""
+    keys, begin = table.column(key).to_numpy(), 0
+    while begin < len(keys):
+        end = int(np.searchsorted(keys, keys[min(begin + rows, len(keys)) - 1], "right"))
+        yield table.slice(begin, end - begin)
+        begin = end

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.documents import meet_in_blocks, settle, whole_groups
+from tidemark.llm.documents import meet_in_blocks, settle, split_at_groups, whole_groups
 from tidemark.llm.text_bytes import Sums, mix, slices
 
 ANCHOR_BYTES = 32
@@ -131,7 +131,7 @@ def settle_whole_stretches(batches):
         held = rows.slice(max(0, rows.num_rows - 2)).combine_chunks().to_batches()[0]
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 8192,
+def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 2048,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, text, spans array<struct<start,end>>``.
 
@@ -183,7 +183,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 8192,
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
     def double(batches):
-        for group in whole_groups(batches, "meet"):
+        # Each row stands for some 170 positions, so few rows are taken at once.
+        for group in (part for table in whole_groups(batches, "meet") for part in split_at_groups(table, "meet", 1_000)):
             stretches = group.column("stretch").combine_chunks().cast(pa.large_binary())
             offsets = np.frombuffer(stretches.buffers()[1], np.int64)[stretches.offset:stretches.offset + len(stretches) + 1]
             data = np.frombuffer(stretches.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
