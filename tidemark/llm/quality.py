@@ -207,7 +207,7 @@ def _train(texts: DataFrame, voted: DataFrame, aspect: Aspect, train_rows: int,
             pairs = pairs[np.isin(pairs & ((1 << BUCKET_BITS) - 1), chosen)]
             yield pa.record_batch([pa.array(pairs)], names=["pair"])
 
-    pairs = trained_on.mapInArrow(present, "pair long").distinct().toPandas()["pair"].to_numpy(np.int64)
+    pairs = trained_on.mapInArrow(present, "pair long").distinct().toArrow().column("pair").to_numpy()
     bad_row, bad_vote = np.nonzero(taken[list(ALL_LABELLERS)].to_numpy() == 1)
     own = np.isin(bad_vote, [ALL_LABELLERS.index(x) for x in aspect.labellers])
     fitted = fit_linear(np.concatenate([pairs >> BUCKET_BITS, bad_row[own]]),
@@ -218,8 +218,8 @@ def _train(texts: DataFrame, voted: DataFrame, aspect: Aspect, train_rows: int,
     return buckets, fitted[len(chosen):-1], float(fitted[-1])
 
 
-def score_quality(docs: DataFrame, annotations: DataFrame | None = None, train_rows: int = 20_000,
-                  most_features: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, annotations: DataFrame | None = None, train_rows: int = 10_000,
+                  most_features: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, low_quality, toxic, kept``.
 
     The first two are probabilities; a document is kept if both are below one
