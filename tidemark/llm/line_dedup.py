@@ -225,8 +225,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_rows:
             words, gone = group.column("words"), []
             for begin, stop in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 if stop - begin > 1:
-                    sets = [np.frombuffer(words[i].as_buffer(), np.uint64) for i in range(begin, stop)]
-                    gone += [begin + i for i in later_matches(sets, similarity)]
+                    # A repeated document hands in its sets more than once.
+                    once = begin + np.sort(np.unique(kinds[begin:stop], return_index=True)[1])
+                    sets = [np.frombuffer(words[i].as_buffer(), np.uint64) for i in once.tolist()]
+                    gone += once[later_matches(sets, similarity)].tolist() if len(sets) > 1 else []
             yield pa.record_batch([pa.array(np.unique(kinds[gone]) if gone else np.empty(0, np.int64))], names=["set"])
 
     # One plan from here on, so texts are shuffled once for fetching words and for cutting lines.

@@ -75,8 +75,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
                  .drop("_source")
                  .withColumn("_expected", expected).withColumn("whole", F.floor("_expected"))
                  .withColumn("p", F.col("_expected") - F.col("whole"))
-                 .withColumn("odds", (u / (1 - u)) * (1 - F.col("p")) / F.col("p"))
-                 .withColumn("rank", F.when(F.col("p") > 0, F.col("odds") / (1 + F.col("odds"))))
+                 .withColumn("odds", F.when(F.col("p") > 0, (u / (1 - u)) * (1 - F.col("p")) / F.col("p")))
+                 .withColumn("rank", F.col("odds") / (1 + F.col("odds")))
                  .withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
                  .drop("_expected", "odds", "_favour", "own"))
     rows = settle(rows)
