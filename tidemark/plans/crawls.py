@@ -40,8 +40,10 @@ def crawl_item_latency(spark: SparkSession, base: str) -> DataFrame:
     landed = L.Landed.read(spark, base)
     facts = L.page_facts(landed).drop("body", "next_url", "category_id")
     starts = crawl_starts(landed)
-    seconds = (F.unix_micros(F.col("fetched_at").cast("timestamp"))
-               - F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(1e6)
+    # Parts of the interval itself, so no session time zone with its clock changes comes in.
+    passed = F.col("fetched_at") - F.col("started_at")
+    seconds = sum(F.extract(F.lit(unit), passed).cast("double") * size
+                  for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
     return (facts.join(starts, "crawl_id", "inner")
                  .select("source", "crawl_id", "playlist_id", F.col("page_offset").cast("int"), "http_status",
                          seconds.cast("double").alias("seconds_after_start")))

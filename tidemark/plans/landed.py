@@ -238,8 +238,11 @@ def chain_problems(landed: Landed) -> DataFrame:
     links = links.join(plain, key_cols, "left_anti")
     reached = reachable_offsets(chains, links, key_cols)
     landed_offsets = pages.select(*key_cols, "page_offset").distinct()
-    missing = (reached.join(landed_offsets, [*key_cols, "page_offset"], "left_anti")
-                      .withColumn("kind", F.lit("missing")))
+    # Every page that a chain needs: its first one and all that a landed page names, also beyond a gap.
+    named = (chains.select(*key_cols, F.lit(0).cast("long").alias("page_offset"))
+                   .unionByName(links.select(*key_cols, F.col("dst").cast("long").alias("page_offset"))).distinct())
+    missing = (named.join(landed_offsets, [*key_cols, "page_offset"], "left_anti")
+                    .withColumn("kind", F.lit("missing")))
     unreachable = (landed_offsets.join(reached, [*key_cols, "page_offset"], "left_anti")
                                  .withColumn("kind", F.lit("unreachable")))
     bad = (pages.where(F.col("next_url").isNotNull() & F.col("next_offset").isNull())

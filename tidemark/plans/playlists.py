@@ -123,8 +123,8 @@ def playlist_pipeline(spark: SparkSession, base: str, out_dir: str) -> DataFrame
     written to each table (read back from the files), NULL when rejected.
     """
     landed = L.Landed.read(spark, base).persist()
+    items = L.assembled_items(landed.docs, landed.pages).persist()
     try:
-        items = L.assembled_items(landed.docs, landed.pages).persist()
         verdict = accepted_crawls(landed, items).checkpoint(eager=True)
         tables = build_tables(landed, items, verdict.where("accepted"))
         written = csv_sink.sink_csv_gzip(spark, tables, out_dir)
@@ -142,9 +142,9 @@ def playlist_pipeline(spark: SparkSession, base: str, out_dir: str) -> DataFrame
             rows["playlist_track_id_records"].alias("playlist_track_rows"),
             rows["track_artist_id_records"].alias("track_artist_rows"),
             rows["artists_records"].alias("artist_rows")).checkpoint(eager=True)
-        items.unpersist()
         return out
     finally:
+        items.unpersist()
         landed.unpersist()
 
 

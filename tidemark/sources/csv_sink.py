@@ -40,7 +40,9 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by ``write_csv_gzip`` back with its schema."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    # An unquoted empty field is NULL and a quoted one is an empty string, unless both equal nullValue.
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001").option("multiLine", "true")
+                 .schema(schema).csv(path))
 
 
 def sink_csv_gzip(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
