@@ -25,10 +25,10 @@ def test_trend_recovers_an_exact_line(spark):
 
 def test_forecast_matches_numpy_fit(spark, sf001):
     t = CommerceTables(spark, sf001)
-    daily_2017 = C.daily_category_sales(C.sales_lines(t, C.YEAR))
+    daily_2017 = C.daily_sales(t, C.YEAR)
     kept = C.ranked_categories(daily_2017, C.YEAR, C.RANK_MONTH, C.TOP_K).where(
         F.col("product_category").isNotNull())
-    history = forecast.weekly_history(C.daily_category_sales(C.sales_lines(t, None)), kept).collect()
+    history = forecast.weekly_history(C.daily_sales(t, None), kept).collect()
     got = forecast.weekly_gmv_forecast(spark, sf001).collect()
     cats = {r.product_category for r in history}
     assert {r.product_category for r in got} == cats and len(got) == len(cats) * forecast.HORIZON

@@ -31,7 +31,7 @@ from tidemark.operators.periods import (
     top_k,
     with_active_flag,
 )
-from tidemark.session import path_tag, work_dir
+from tidemark.session import ensure_checkpoint_dir, path_tag, work_dir
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.tables import ORDERS_SCHEMA, TABLE_KEYS, CommerceTables
 
@@ -98,10 +98,30 @@ def active_sellers(orders: DataFrame, items: DataFrame, year: int | None = YEAR,
 
 # --------------------------------------------------------------------------- category sales
 
-def daily_category_sales(sales: DataFrame) -> DataFrame:
-    """Units and price sum per purchase day and category: the small base of every category report."""
-    return (sales.groupBy(bucket("placed_at", "day").alias("day"), "product_category")
-                 .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("total_price")))
+def daily_category_sales(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and price sum per purchase day and category: the small base of every category report.
+
+    Sales are summed per day and product first, so products are looked up once
+    a day each instead of once per sale, and a popular product is no hot key.
+    """
+    per_product = (pairs.groupBy(bucket("placed_at", "day").alias("day"), "product_id")
+                        .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("total_price")))
+    return (with_category(per_product, products).groupBy("day", "product_category")
+            .agg(F.sum("units").alias("units"), F.sum("total_price").cast("decimal(38,2)").alias("total_price")))
+
+
+def daily_sales(t: CommerceTables, year: int | None = YEAR, status: str = STATUS) -> DataFrame:
+    """Daily sales per category over the orders in scope."""
+    return daily_category_sales(items_with_orders(t.items, t.orders, year, status), t.products)
+
+
+def kept_daily_sales(t: CommerceTables, year: int | None = YEAR, status: str = STATUS) -> DataFrame:
+    """Daily sales computed once and kept, for reports that rank categories and then follow them.
+
+    One row per day and category, however many sales there are.
+    """
+    ensure_checkpoint_dir(t.spark)
+    return daily_sales(t, year, status).checkpoint(eager=True)
 
 
 def sales_lines(t: CommerceTables, year: int | None = YEAR, status: str = STATUS) -> DataFrame:
@@ -139,13 +159,12 @@ def gmv_series(daily: DataFrame, kept: DataFrame, by: tuple[str, ...] = ()) -> D
     return kept.select(*keys).join(series, keys, "left")
 
 
-def category_gmv(orders: DataFrame, items: DataFrame, products: DataFrame, year: int = YEAR,
-                 status: str = STATUS, rank_month: int = RANK_MONTH, k: int = TOP_K) -> DataFrame:
-    """Weekly cumulative GMV and growth through ``year`` for the top ``k`` categories of ``rank_month``."""
-    sales = with_category(items_with_orders(items, orders, year, status), products)
-    daily = daily_category_sales(sales)
-    kept = ranked_categories(daily, year, rank_month, k)
-    out = gmv_series(daily, kept)
+def category_gmv(daily: DataFrame, year: int = YEAR, rank_month: int = RANK_MONTH, k: int = TOP_K) -> DataFrame:
+    """Weekly cumulative GMV and growth through ``year`` for the top ``k`` categories of ``rank_month``.
+
+    ``daily`` holds that year's daily sales; it is read twice and should be kept.
+    """
+    out = gmv_series(daily, ranked_categories(daily, year, rank_month, k))
     return (out.select("placed_week", "product_category", "gmv", "gmv_growth_rate")
                .orderBy(F.col("placed_week").asc_nulls_last(), F.col("product_category").asc_nulls_last()))
 
@@ -210,14 +229,14 @@ def category_units_sold(spark: SparkSession, base: str) -> DataFrame:
 def top_categories(spark: SparkSession, base: str) -> DataFrame:
     """The three categories with most units sold in November 2017."""
     t = _tables(spark, base)
-    daily = daily_category_sales(sales_lines(t))
+    daily = daily_sales(t)
     return ranked_categories(daily, YEAR, RANK_MONTH, TOP_K)
 
 
 def top_categories_by_month(spark: SparkSession, base: str) -> DataFrame:
     """For each month of 2017, the three categories with most units sold."""
     t = _tables(spark, base)
-    daily = daily_category_sales(sales_lines(t))
+    daily = daily_sales(t)
     monthly = (daily.groupBy(F.trunc("day", "month").alias("placed_month"), "product_category")
                     .agg(F.sum("units").cast("bigint").alias("num_sold")))
     return (top_k(monthly, ["placed_month"], "product_category", "num_sold", TOP_K, "category_rank")
@@ -227,27 +246,26 @@ def top_categories_by_month(spark: SparkSession, base: str) -> DataFrame:
 def weekly_category_sales(spark: SparkSession, base: str) -> DataFrame:
     """Units and price sum per Monday-start week and category over delivered orders of 2017."""
     t = _tables(spark, base)
-    return weekly_sales(daily_category_sales(sales_lines(t)))
+    return weekly_sales(daily_sales(t))
 
 
 def category_running_gmv(spark: SparkSession, base: str) -> DataFrame:
     """Weekly sales, cumulative GMV and growth for every category through 2017."""
     t = _tables(spark, base)
-    weekly = (weekly_sales(daily_category_sales(sales_lines(t)))
+    weekly = (weekly_sales(daily_sales(t))
               .select("placed_week", "product_category", F.col("total_price").alias("weekly_sales")))
     return cumulative_growth(weekly, ["product_category"])
 
 
 def category_gmv_report(spark: SparkSession, base: str) -> DataFrame:
     """Weekly cumulative GMV and growth through 2017 for November's top three categories."""
-    t = _tables(spark, base)
-    return category_gmv(t.orders, t.items, t.products)
+    return category_gmv(kept_daily_sales(_tables(spark, base)))
 
 
 def category_gmv_filled_weeks(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
     """The top-three GMV series with every week of the year present, empty weeks at zero sales."""
     t = _tables(spark, base)
-    daily = daily_category_sales(sales_lines(t, year))
+    daily = kept_daily_sales(t, year)
     kept = ranked_categories(daily, year, RANK_MONTH, TOP_K).where(F.col("product_category").isNotNull())
     spine = kept.select("product_category", F.explode(week_spine(year)).alias("placed_week"))
     weekly = weekly_sales(daily).select("placed_week", "product_category", F.col("total_price").alias("_w"))
@@ -262,9 +280,7 @@ def category_gmv_filled_weeks(spark: SparkSession, base: str, year: int = YEAR)
 def category_gmv_all_years(spark: SparkSession, base: str) -> DataFrame:
     """The category GMV report for every year: each year's November top three and their series."""
     t = _tables(spark, base)
-    sales = sales_lines(t, None).withColumn("sales_year", F.year("placed_at"))
-    daily = (sales.groupBy("sales_year", bucket("placed_at", "day").alias("day"), "product_category")
-                  .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("total_price")))
+    daily = kept_daily_sales(t, None).withColumn("sales_year", F.year("day"))
     nov = (daily.where(F.month("day") == RANK_MONTH)
                 .groupBy("sales_year", "product_category").agg(F.sum("units").cast("bigint").alias("num_sold")))
     kept = top_k(nov, ["sales_year"], "product_category", "num_sold", TOP_K, "category_rank")
@@ -314,11 +330,6 @@ def orphan_order_items(spark: SparkSession, base: str) -> DataFrame:
     return flagged.where(F.col("missing_order") | F.col("missing_product"))
 
 
-def orders_latest_snapshot_frame(orders: DataFrame) -> DataFrame:
-    """Each order's most recently extracted row; exact copies count once."""
-    return latest_per_key(orders, ["order_id"], ["extracted_at"])
-
-
 def order_snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current-orders table at ``path``: keyed by order_id, newest ``extracted_at`` wins."""
     return KeyedTable(spark, path, ["order_id"], ["extracted_at"], rule="row")

@@ -74,8 +74,6 @@ def forecast(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def weekly_gmv_forecast(spark: SparkSession, base: str, horizon: int = HORIZON) -> DataFrame:
     """Next ``horizon`` weeks' merchandise value for each of November 2017's top three categories."""
     t = CommerceTables(spark, base)
-    daily_2017 = C.daily_category_sales(C.sales_lines(t, C.YEAR))
-    kept = C.ranked_categories(daily_2017, C.YEAR, C.RANK_MONTH, C.TOP_K).where(
-        F.col("product_category").isNotNull())
-    daily_all = C.daily_category_sales(C.sales_lines(t, None))
-    return forecast(weekly_history(daily_all, kept), horizon)
+    daily = C.kept_daily_sales(t, None)
+    kept = C.ranked_categories(daily, C.YEAR, C.RANK_MONTH, C.TOP_K).where(F.col("product_category").isNotNull())
+    return forecast(weekly_history(daily, kept), horizon)
