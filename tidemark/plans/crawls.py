@@ -38,7 +38,7 @@ def crawl_starts(landed: L.Landed) -> DataFrame:
 def crawl_item_latency(spark: SparkSession, base: str) -> DataFrame:
     """Seconds between a crawl's start and the arrival of each of its landed rows."""
     landed = L.Landed.read(spark, base)
-    facts = L.page_facts(landed).drop("body", "next_url", "category_id")
+    facts = L.page_facts(landed).drop("next_url", "error_message", "category_id")
     starts = crawl_starts(landed)
     # Parts of the interval itself, so no session time zone with its clock changes comes in.
     passed = F.col("fetched_at") - F.col("started_at")
@@ -216,7 +216,8 @@ def current_view(spark: SparkSession, name: str, table_path: str, landed: L.Land
 
 
 def _current_job(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return current_view(spark, name, work_dir(spark, "current", name, path_tag(base)), L.Landed.read(spark, base))
+    return current_view(spark, name, work_dir(spark, "current", name, path_tag(base)),
+                        L.Landed.read(spark, base).settled())
 
 
 def current_playlist_tracks(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ tasks as its pages.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.cursors import next_limit, next_offset
 from tidemark.operators.chains import complete_chains, reachable_offsets
 from tidemark.operators.nested import flatten_struct
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.session import ensure_checkpoint_dir, work_dir
 from tidemark.sources import landed as src
 
 LISTING_SOURCE = src.LISTING_PAGES
@@ -34,7 +35,7 @@ PAGE_SOURCE = src.ITEM_PAGES
 
 @dataclass
 class Landed:
-    """The three landed tables, distinct rows, bodies decoded into ``doc``."""
+    """The three landed tables, each request once, bodies decoded into ``doc``."""
 
     listing: DataFrame
     docs: DataFrame
@@ -44,12 +45,20 @@ class Landed:
     def read(cls, spark: SparkSession, base: str) -> "Landed":
         return cls(src.listing_pages(spark, base), src.playlist_docs(spark, base), src.item_pages(spark, base))
 
-    def persist(self) -> "Landed":
-        return Landed(self.listing.persist(), self.docs.persist(), self.pages.persist())
+    def settled(self) -> "Landed":
+        """Decode everything once: the rows are written to the shared work folder and read from there.
 
-    def unpersist(self) -> None:
-        for df in (self.listing, self.docs, self.pages):
-            df.unpersist()
+        Jobs that use the tables several times then read only the columns and
+        nested fields that each step needs, and a lost executor costs no decoding.
+        """
+        spark = self.listing.sparkSession
+        folder = work_dir(spark, "landed", uuid.uuid4().hex)
+
+        def keep(df: DataFrame, table: str) -> DataFrame:
+            df.write.parquet(f"{folder}/{table}")
+            return spark.read.schema(df.schema).parquet(f"{folder}/{table}")
+
+        return Landed(keep(self.listing, LISTING_SOURCE), keep(self.docs, DOC_SOURCE), keep(self.pages, PAGE_SOURCE))
 
 
 # --------------------------------------------------------------------------- entries and items
@@ -163,20 +172,20 @@ def page_facts(landed: Landed) -> DataFrame:
     """One row per distinct landed row of the three tables with its paging facts.
 
     ``source, crawl_id, category_id, playlist_id, page_offset, http_status,
-    fetched_at, next_url, body``; documents sit at offset 0.
+    fetched_at, next_url, error_message``; documents sit at offset 0.
     """
     lp = landed.listing.select(
         F.lit(LISTING_SOURCE).alias("source"), "crawl_id", "category_id",
         F.lit(None).cast("string").alias("playlist_id"), "page_offset", "http_status", "fetched_at",
-        F.col("doc.playlists.next").alias("next_url"), "body")
+        "next_url", "error_message")
     pd = landed.docs.select(
         F.lit(DOC_SOURCE).alias("source"), "crawl_id", F.lit(None).cast("string").alias("category_id"),
         "playlist_id", F.lit(0).alias("page_offset"), "http_status", "fetched_at",
-        F.col("doc.tracks.next").alias("next_url"), "body")
+        "next_url", "error_message")
     ip = landed.pages.select(
         F.lit(PAGE_SOURCE).alias("source"), "crawl_id", F.lit(None).cast("string").alias("category_id"),
         "playlist_id", "page_offset", "http_status", "fetched_at",
-        F.col("doc.next").alias("next_url"), "body")
+        "next_url", "error_message")
     return lp.unionByName(pd).unionByName(ip)
 
 
@@ -193,7 +202,7 @@ def failed_responses(landed: Landed) -> DataFrame:
     facts = page_facts(landed).where(F.col("http_status") != 200)
     return facts.select("source", "crawl_id", "category_id", "playlist_id",
                         F.col("page_offset").cast("int"), "http_status", "fetched_at",
-                        src.error_message("body").alias("error_message"))
+                        "error_message")
 
 
 def chain_links(landed: Landed) -> tuple[DataFrame, DataFrame, DataFrame]:

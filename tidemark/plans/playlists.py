@@ -108,9 +108,10 @@ def build_tables(landed: L.Landed, items: DataFrame, accepted: DataFrame) -> dic
 
 
 def accepted_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    landed = L.Landed.read(spark, base)
+    landed = L.Landed.read(spark, base).settled()
     items = L.assembled_items(landed.docs, landed.pages)
-    ok = accepted_crawls(landed, items).where("accepted")
+    # One row per crawl, kept because each table filters by it more than once.
+    ok = accepted_crawls(landed, items).where("accepted").checkpoint(eager=True)
     return build_tables(landed, items, ok)
 
 
@@ -122,30 +123,25 @@ def playlist_pipeline(spark: SparkSession, base: str, out_dir: str) -> DataFrame
     the same rows. Returns per crawl: category, accepted, and the row count
     written to each table (read back from the files), NULL when rejected.
     """
-    landed = L.Landed.read(spark, base).persist()
-    items = L.assembled_items(landed.docs, landed.pages).persist()
-    try:
-        verdict = accepted_crawls(landed, items).checkpoint(eager=True)
-        tables = build_tables(landed, items, verdict.where("accepted"))
-        written = csv_sink.sink_csv_gzip(spark, tables, out_dir)
-        result = verdict
-        for name in TABLE_NAMES:
-            counts = written[name].groupBy("crawl_id").agg(F.count(F.lit(1)).alias(name))
-            result = result.join(counts, "crawl_id", "left")
-        rows = {name: F.when(F.col("accepted"), F.coalesce(F.col(name), F.lit(0))).cast("bigint")
-                for name in TABLE_NAMES}
-        out = result.select(
-            "crawl_id", "category_id", "accepted",
-            rows["category_playlist_records"].alias("category_playlist_rows"),
-            rows["playlist_records"].alias("playlist_rows"),
-            rows["tracks_records"].alias("track_rows"),
-            rows["playlist_track_id_records"].alias("playlist_track_rows"),
-            rows["track_artist_id_records"].alias("track_artist_rows"),
-            rows["artists_records"].alias("artist_rows")).checkpoint(eager=True)
-        return out
-    finally:
-        items.unpersist()
-        landed.unpersist()
+    landed = L.Landed.read(spark, base).settled()
+    items = L.assembled_items(landed.docs, landed.pages)
+    verdict = accepted_crawls(landed, items).checkpoint(eager=True)
+    tables = build_tables(landed, items, verdict.where("accepted"))
+    written = csv_sink.sink_csv_gzip(spark, tables, out_dir)
+    result = verdict
+    for name in TABLE_NAMES:
+        counts = written[name].groupBy("crawl_id").agg(F.count(F.lit(1)).alias(name))
+        result = result.join(counts, "crawl_id", "left")
+    rows = {name: F.when(F.col("accepted"), F.coalesce(F.col(name), F.lit(0))).cast("bigint")
+            for name in TABLE_NAMES}
+    return result.select(
+        "crawl_id", "category_id", "accepted",
+        rows["category_playlist_records"].alias("category_playlist_rows"),
+        rows["playlist_records"].alias("playlist_rows"),
+        rows["tracks_records"].alias("track_rows"),
+        rows["playlist_track_id_records"].alias("playlist_track_rows"),
+        rows["track_artist_id_records"].alias("track_artist_rows"),
+        rows["artists_records"].alias("artist_rows")).checkpoint(eager=True)
 
 
 # --------------------------------------------------------------------------- jobs over a folder
@@ -158,7 +154,7 @@ def playlist_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def crawl_violations_job(spark: SparkSession, base: str) -> DataFrame:
     """Every reason a crawl is rejected."""
-    landed = L.Landed.read(spark, base)
+    landed = L.Landed.read(spark, base).settled()
     return crawl_violations(landed, L.assembled_items(landed.docs, landed.pages))
 
 

@@ -8,7 +8,7 @@ Three tables hold them:
 
 Every row carries ``crawl_id`` (one run that lists one category and fetches what
 it lists), ``http_status``, ``fetched_at`` and ``body``. Copies of a row can land
-more than once, so every reader here returns distinct rows.
+more than once; the decoding readers return each request once.
 
 Bodies are decoded with ``from_json`` against schemas that name only the fields
 the jobs read, which keeps the decoded rows narrow. A body that is not JSON
@@ -121,20 +121,44 @@ BODY_SCHEMAS = {
     ITEM_PAGES: ITEM_PAGE_BODY,
 }
 
+# The columns that name one request of a table.
+REQUEST_KEYS = {
+    LISTING_PAGES: ["crawl_id", "page_offset"],
+    PLAYLIST_DOCS: ["crawl_id", "playlist_id"],
+    ITEM_PAGES: ["crawl_id", "playlist_id", "page_offset"],
+}
+
+# Where a decoded body names the next page.
+NEXT_FIELDS = {
+    LISTING_PAGES: "doc.playlists.next",
+    PLAYLIST_DOCS: "doc.tracks.next",
+    ITEM_PAGES: "doc.next",
+}
+
 
 def read_landed_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Every landed row of one table as delivered, copies included."""
     return spark.read.schema(ENVELOPES[table]).parquet(table_path(base, table))
 
 
-def read_landed(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Distinct landed rows of one table: a response delivered twice counts once."""
-    return read_landed_raw(spark, base, table).distinct()
+def decode(df: DataFrame, table: str) -> DataFrame:
+    """Landed rows with ``doc`` (the body's used fields), ``next_url`` and ``error_message`` instead of the text.
+
+    ``doc`` is NULL for a body that is not JSON; ``error_message`` is set for failed responses.
+    """
+    return (df.withColumn("doc", F.from_json("body", BODY_SCHEMAS[table]))
+              .withColumn("next_url", F.col(NEXT_FIELDS[table]))
+              .withColumn("error_message", F.when(F.col("http_status") != 200, error_message("body")))
+              .drop("body"))
+
 
+def responses(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Decoded responses of one table, each request once.
 
-def parse_body(df: DataFrame, schema: T.StructType, body: str = "body", into: str = "doc") -> DataFrame:
-    """Decode the JSON text in ``body`` into struct column ``into`` (NULL if not JSON)."""
-    return df.withColumn(into, F.from_json(F.col(body), schema))
+    Rows of one request are copies of one delivery, so they are told apart by
+    the request's key. Only the decoded columns that a job uses are shuffled.
+    """
+    return decode(read_landed_raw(spark, base, table), table).dropDuplicates(REQUEST_KEYS[table])
 
 
 def error_message(body: str | Column = "body") -> Column:
@@ -150,40 +174,14 @@ def ok(df: DataFrame) -> DataFrame:
 
 def listing_pages(spark: SparkSession, base: str) -> DataFrame:
     """Distinct listing pages with the body decoded into ``doc``."""
-    return parse_body(read_landed(spark, base, LISTING_PAGES), LISTING_BODY)
+    return responses(spark, base, LISTING_PAGES)
 
 
 def playlist_docs(spark: SparkSession, base: str) -> DataFrame:
     """Distinct playlist documents with the body decoded into ``doc``."""
-    return parse_body(read_landed(spark, base, PLAYLIST_DOCS), PLAYLIST_BODY)
+    return responses(spark, base, PLAYLIST_DOCS)
 
 
 def item_pages(spark: SparkSession, base: str) -> DataFrame:
     """Distinct item pages with the body decoded into ``doc``."""
-    return parse_body(read_landed(spark, base, ITEM_PAGES), ITEM_PAGE_BODY)
-
-
-def scan_listing_pages(spark: SparkSession, base: str) -> DataFrame:
-    """All successful listing pages, decoded: crawl, category, offset, next and entries."""
-    pages = ok(listing_pages(spark, base))
-    return pages.select("crawl_id", "category_id", "page_offset", "fetched_at",
-                        F.col("doc.playlists.next").alias("next_url"),
-                        F.col("doc.playlists.total").alias("reported_total"),
-                        F.col("doc.playlists.items").alias("entries"))
-
-
-def scan_playlist_docs(spark: SparkSession, base: str) -> DataFrame:
-    """All successful playlist documents, decoded, each holding its first page of items."""
-    docs = ok(playlist_docs(spark, base))
-    return docs.select("crawl_id", "playlist_id", "fetched_at",
-                       F.col("doc.tracks.next").alias("next_url"),
-                       F.col("doc.tracks.items").alias("items"),
-                       F.col("doc.followers.total").alias("followers"))
-
-
-def scan_item_pages(spark: SparkSession, base: str) -> DataFrame:
-    """All successful continuation pages of playlist items, decoded."""
-    pages = ok(item_pages(spark, base))
-    return pages.select("crawl_id", "playlist_id", "page_offset", "fetched_at",
-                        F.col("doc.next").alias("next_url"),
-                        F.col("doc.items").alias("items"))
+    return responses(spark, base, ITEM_PAGES)
