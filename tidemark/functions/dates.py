@@ -28,9 +28,11 @@ def bucket(ts: str | Column, grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def month_of(day: str | Column) -> Column:
-    """First day of the month holding a date bucket."""
-    return F.trunc(_col(day), "month")
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from ``start`` to ``end``, fractions kept, whatever the session time zone and its clock changes."""
+    passed = _col(end) - _col(start)
+    return sum(F.extract(F.lit(unit), passed).cast("double") * size
+               for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
 
 
 def ntz_literal(value: _dt.datetime) -> Column:

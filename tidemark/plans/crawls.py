@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import seconds_between
 from tidemark.functions.text import strip_newlines
 from tidemark.plans import landed as L
 from tidemark.plans import playlists as P
@@ -40,13 +41,9 @@ def crawl_item_latency(spark: SparkSession, base: str) -> DataFrame:
     landed = L.Landed.read(spark, base)
     facts = L.page_facts(landed).drop("next_url", "error_message", "category_id")
     starts = crawl_starts(landed)
-    # Parts of the interval itself, so no session time zone with its clock changes comes in.
-    passed = F.col("fetched_at") - F.col("started_at")
-    seconds = sum(F.extract(F.lit(unit), passed).cast("double") * size
-                  for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
     return (facts.join(starts, "crawl_id", "inner")
                  .select("source", "crawl_id", "playlist_id", F.col("page_offset").cast("int"), "http_status",
-                         seconds.cast("double").alias("seconds_after_start")))
+                         seconds_between("started_at", "fetched_at").alias("seconds_after_start")))
 
 
 def listing_position_changes(spark: SparkSession, base: str) -> DataFrame:
