@@ -4,7 +4,7 @@ import datetime as dt
 import json
 from collections import Counter
 
-from tidemark.plans import playlists
+from tidemark.plans import playlists, validity
 from tidemark.sources import landed as src
 
 AT = dt.datetime(2024, 1, 1)
@@ -53,3 +53,38 @@ def test_tables_of_small_crawls(spark, scratch):
                                                 (1, "p", "2024", None): 2, (1, "empty", None, None): 1}
     assert got["track_artist_id_records"] == {(1, "a", "t"): 2, (1, "b", "t"): 2, (1, None, "solo"): 2, (1, None, None): 3}
     assert got["artists_records"] == {(1, "a", "A"): 1, (1, "b", "B"): 1, (1, None, None): 1}
+
+    # Only the crawl that was accepted is tested; (rows tested, rows failed) by table and test.
+    tested = {tuple(r[:3]): tuple(r[3:]) for r in validity.playlist_tables_validity(spark, scratch).collect()}
+    assert tested == {
+        (1, "category_playlist_records", "unique_id"): (3, 2), (1, "category_playlist_records", "filled_id"): (3, 0),
+        (1, "playlist_records", "unique_id"): (3, 2), (1, "playlist_records", "filled_id"): (3, 0),
+        (1, "tracks_records", "unique_id"): (3, 0), (1, "tracks_records", "filled_id"): (3, 1),
+        (1, "artists_records", "unique_id"): (3, 0), (1, "artists_records", "filled_id"): (3, 1),
+        (1, "playlist_track_id_records", "known_playlist"): (7, 0), (1, "playlist_track_id_records", "known_track"): (7, 0),
+        (1, "track_artist_id_records", "known_track"): (9, 0), (1, "track_artist_id_records", "known_artist"): (9, 0),
+    }
+
+
+def test_validity_finds_broken_links(spark):
+    def table(rows, columns):
+        return spark.createDataFrame(rows, f"crawl_id long, {columns}")
+
+    tables = {
+        "category_playlist_records": table([(1, "p")], "id string"),
+        "playlist_records": table([(1, "p"), (2, "q")], "id string"),
+        "tracks_records": table([(1, "t"), (1, "t"), (1, "T")], "id string"),
+        "artists_records": table([(1, None), (1, None)], "id string"),
+        # q is a playlist of another crawl, and no track has a NULL id.
+        "playlist_track_id_records": table([(1, "p", "t"), (1, "q", None), (1, "q", "T")], "playlist_id string, track_id string"),
+        "track_artist_id_records": table([(1, None, "t"), (1, "a", "x")], "artist_id string, track_id string"),
+    }
+    crawls = spark.createDataFrame([(1,), (3,)], "crawl_id long")
+    got = {tuple(r[:3]): tuple(r[3:]) for r in validity.check_tables(tables, crawls).collect()}
+    assert len(got) == 24 and all(v == (0, 0) for k, v in got.items() if k[0] == 3)
+    assert {k[1:]: v for k, v in got.items() if k[0] == 1 and v[1]} == {
+        ("tracks_records", "unique_id"): (3, 2), ("artists_records", "unique_id"): (2, 2),
+        ("artists_records", "filled_id"): (2, 2), ("playlist_track_id_records", "known_playlist"): (3, 2),
+        ("playlist_track_id_records", "known_track"): (3, 1), ("track_artist_id_records", "known_track"): (2, 1),
+        ("track_artist_id_records", "known_artist"): (2, 1),
+    }

@@ -156,11 +156,11 @@ def test_stream_tables_read_back_like_batch_tables(spark, sf001, scratch):
     ls.playlist_tables(spark, raw, out, status, os.path.join(scratch, "ck_pt"))
     batch = playlists.accepted_tables(spark, sf001)
 
-    def csv_text(rows):
-        # An empty string reads back from CSV as NULL, as the sink documents.
-        return [tuple(None if v == "" else v for v in r) for r in rows]
-
+    rows = ls.accepted_rows(spark, out, status).persist()
     for name in playlists.TABLE_NAMES:
-        got = ls.accepted_table(spark, out, status, name)
-        want = batch[name].select(*got.columns)
-        assert_same_rows(csv_text(got.collect()), csv_text(want.collect()))
+        want = batch[name]
+        got = rows.where(F.col("table_name") == name)
+        assert_same_rows(got.select(*want.columns).collect(), want.collect())
+        absent = [c for c in ls.ALL_ROWS_COLUMNS if c not in want.columns]
+        assert got.where(F.coalesce(*[F.col(c).cast("string") for c in absent]).isNotNull()).isEmpty()
+    rows.unpersist()

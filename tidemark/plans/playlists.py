@@ -107,12 +107,18 @@ def build_tables(landed: L.Landed, items: DataFrame, accepted: DataFrame) -> dic
     }
 
 
-def accepted_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def accepted_crawl_tables(spark: SparkSession, base: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The accepted crawls under ``base``, one row each, and their six tables."""
     landed = L.Landed.read(spark, base).settled()
     items = L.assembled_items(landed.docs, landed.pages)
     # One row per crawl, kept because each table filters by it more than once.
     ok = accepted_crawls(landed, items).where("accepted").checkpoint(eager=True)
-    return build_tables(landed, items, ok)
+    return ok, build_tables(landed, items, ok)
+
+
+def accepted_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The six tables of every accepted crawl under ``base``."""
+    return accepted_crawl_tables(spark, base)[1]
 
 
 def playlist_pipeline(spark: SparkSession, base: str, out_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each table becomes one folder of gzip part files with a header row, replacing
 earlier output. Quotes are escaped by doubling and no whitespace is trimmed,
 so quotes, commas, leading or trailing spaces and line breaks inside values
 survive a round trip (read back with ``multiLine``). An empty string is
-written as ``""`` but, as with most CSV readers, reads back as NULL.
+written as ``""`` and NULL as nothing, and ``read_csv_table`` tells them apart.
 """
 
 from __future__ import annotations

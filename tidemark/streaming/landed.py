@@ -20,6 +20,8 @@ playlist job reads back only the buckets of the crawls it re-judges.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -246,6 +248,25 @@ def accepted_table(spark: SparkSession, out_dir: str, status_path: str, name: st
     return rows.join(ok, "crawl_id", "left_semi").select(*schema.fieldNames())
 
 
+# Columns of the six playlist tables when they are read as one.
+ALL_ROWS_COLUMNS = {
+    "id": "string", "description": "string", "name": "string", "snapshot_id": "string", "tracks_url": "string",
+    "total_tracks": "bigint", "followers": "bigint", "album_type": "string", "popularity": "int", "uri": "string",
+    "playlist_id": "string", "playlist_added_at": "string", "track_id": "string", "artist_id": "string",
+}
+
+
+def accepted_rows(spark: SparkSession, out_dir: str, status_path: str) -> DataFrame:
+    """The six tables as written by the stream, in one: ``table_name``, ``crawl_id`` and every column, absent ones NULL."""
+    def part(name: str) -> DataFrame:
+        rows = accepted_table(spark, out_dir, status_path, name)
+        columns = [(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c)
+                   for c, kind in ALL_ROWS_COLUMNS.items()]
+        return rows.select(F.lit(name).alias("table_name"), "crawl_id", *columns)
+
+    return reduce(DataFrame.unionByName, [part(name) for name in P.TABLE_NAMES])
+
+
 # --------------------------------------------------------------------------- jobs over a folder
 
 def _root(spark: SparkSession, name: str, base: str) -> str:
@@ -282,3 +303,14 @@ def stream_playlist_tables(spark: SparkSession, base: str) -> DataFrame:
     raw = _raw(spark, base)
     root = _root(spark, "playlist_tables", base)
     return playlist_tables(spark, raw, f"{root}/tables", f"{root}/status", f"{root}/checkpoint")
+
+
+def stream_playlist_tables_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the six playlist tables that the stream wrote for accepted crawls under ``base``.
+
+    Brings the playlist stream up to date first; it shares that stream's
+    checkpoint, so the two jobs take turns.
+    """
+    stream_playlist_tables(spark, base)
+    root = _root(spark, "playlist_tables", base)
+    return accepted_rows(spark, f"{root}/tables", f"{root}/status")
