@@ -80,3 +80,38 @@ def test_sum_rule_adds_counts(spark, scratch):
     table.merge(spark.createDataFrame([("a", 5), ("c", 1)], "d string, n long"), 1)
     assert {r.d: r.n for r in table.read().collect()} == {"a": 6, "b": 2, "c": 1}
     assert {r.d: r.n for r in table.read(0).collect()} == {"a": 1, "b": 2}
+
+
+def versions(spark, folder):
+    return {name: KeyedTable(spark, f"{folder}/{name}", ["k"]).versions() for name in (*crawls.CURRENT_VIEWS, "merged")}
+
+
+def test_views_refreshed_in_parts_equal_one_refresh(spark, sf001, scratch):
+    landed = L.Landed.read(spark, sf001).settled()
+
+    def part(keep):
+        return L.Landed(*[rows.where(keep) for rows in (landed.listing, landed.docs, landed.pages)])
+
+    once, parts = f"{scratch}/once", f"{scratch}/parts"
+    crawls.refresh_current_views(landed, once)
+    # Later crawls first; the second refresh sees everything and merges only what is new.
+    middle = landed.listing.agg(F.percentile_approx("crawl_id", 0.5)).first()[0]
+    crawls.refresh_current_views(part(F.col("crawl_id") >= middle), parts)
+    crawls.refresh_current_views(landed, parts)
+    for name in crawls.CURRENT_VIEWS:
+        want = crawls._view_table(spark, once, name).collect()
+        assert want
+        assert_same_rows(crawls._view_table(spark, parts, name).collect(), want)
+    before = versions(spark, parts)
+    crawls.refresh_current_views(landed, parts)
+    assert versions(spark, parts) == before
+
+
+def test_upsert_without_news_writes_nothing(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], ["v"], buckets=2)
+    columns = "k string, v int, x string"
+    table.upsert(spark.createDataFrame([("a", 2, "new"), (None, 1, "n")], columns))
+    same = table.upsert(spark.createDataFrame([("a", 1, "old"), (None, 1, "n")], columns))
+    assert table.versions() == [0] and sorted(r.x for r in same.collect()) == ["n", "new"]
+    table.upsert(spark.createDataFrame([("a", 1, "old"), ("b", None, "b")], columns))
+    assert table.versions() == [0, 1] and {r.k: r.x for r in table.read().collect()} == {"a": "new", "b": "b", None: "n"}

@@ -9,6 +9,8 @@ per-track comparisons between consecutive crawls are joins keyed by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tidemark.functions.dates import seconds_between
 from tidemark.functions.text import strip_newlines
 from tidemark.plans import landed as L
 from tidemark.plans import playlists as P
-from tidemark.session import path_tag, work_dir
+from tidemark.plans.commerce import orders_latest_snapshot
+from tidemark.session import ensure_checkpoint_dir, path_tag, work_dir
 from tidemark.sources import landed as src
 from tidemark.sources.keyed_table import KeyedTable
 
@@ -212,9 +215,67 @@ def current_view(spark: SparkSession, name: str, table_path: str, landed: L.Land
     return table.upsert(updates(landed)).drop("crawl_time")
 
 
+def landed_requests(landed: L.Landed) -> DataFrame:
+    """``crawl_id, requests``: how many responses of each crawl have landed, copies counted once."""
+    ids = [part.select("crawl_id") for part in (landed.listing, landed.docs, landed.pages)]
+    return ids[0].unionByName(ids[1]).unionByName(ids[2]).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def refresh_current_views(landed: L.Landed, folder: str, names: tuple[str, ...] = tuple(CURRENT_VIEWS)) -> None:
+    """Merge into the named views below ``folder`` the crawls that landed, or grew, since their last refresh.
+
+    ``<folder>/merged`` lists the crawls each view has seen. It is written
+    last: after a stop the same crawls are merged once more, which changes
+    nothing. Run one refresh of a folder at a time.
+    """
+    spark = landed.listing.sparkSession
+    ensure_checkpoint_dir(spark)
+    merged = KeyedTable(spark, f"{folder}/merged", ["crawl_id", "view"], ["requests"], buckets=4)
+    views = F.explode(F.array(*[F.lit(name) for name in names])).alias("view")
+    pending = merged.newer_rows(landed_requests(landed).select("crawl_id", views, "requests")).checkpoint(eager=True)
+    if pending.isEmpty():
+        return
+    crawls = pending.select("crawl_id").distinct()
+    fresh = L.Landed(*[part.join(crawls, "crawl_id", "left_semi")
+                       for part in (landed.listing, landed.docs, landed.pages)]).settled()
+    for name in names:
+        current_view(spark, name, f"{folder}/{name}", fresh)
+    merged.upsert(pending)
+
+
+def _views_folder(spark: SparkSession, base: str) -> str:
+    return work_dir(spark, "current", path_tag(base))
+
+
+def _view_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A current view as kept, with the time of the crawl that each row comes from."""
+    keys, rule, updates = CURRENT_VIEWS[name]
+    rows = KeyedTable(spark, f"{folder}/{name}", keys, ["crawl_time", "crawl_id"], rule=rule).read()
+    return updates(L.Landed.empty(spark)) if rows is None else rows
+
+
 def _current_job(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return current_view(spark, name, work_dir(spark, "current", name, path_tag(base)),
-                        L.Landed.read(spark, base).settled())
+    folder = _views_folder(spark, base)
+    refresh_current_views(L.Landed.read(spark, base), folder, (name,))
+    return _view_table(spark, folder, name).drop("crawl_time")
+
+
+def current_tables_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the order snapshot and the three current views up to date; how large and how recent each is now.
+
+    Crawls and order extracts merged before are not merged again, and a run
+    with nothing new writes no table. Superseded versions stay on disk until
+    the owner of the folder removes them.
+    """
+    folder = _views_folder(spark, base)
+    refresh_current_views(L.Landed.read(spark, base), folder)
+    tables = [("orders_latest_snapshot", orders_latest_snapshot(spark, base), "order_id", "extracted_at")]
+    tables += [(name, _view_table(spark, folder, name), keys[0], "crawl_time")
+               for name, (keys, _, _) in CURRENT_VIEWS.items()]
+    sizes = [rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                      F.count_distinct(key).alias("key_count"), F.max(time).alias("latest_at"))
+             for name, rows, key, time in tables]
+    return reduce(DataFrame.unionByName, sizes)
 
 
 def current_playlist_tracks(spark: SparkSession, base: str) -> DataFrame:

@@ -45,6 +45,12 @@ class Landed:
     def read(cls, spark: SparkSession, base: str) -> "Landed":
         return cls(src.listing_pages(spark, base), src.playlist_docs(spark, base), src.item_pages(spark, base))
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "Landed":
+        """No responses, in the same columns."""
+        return cls(*[src.decode(spark.createDataFrame([], src.ENVELOPES[table]), table)
+                     for table in (LISTING_SOURCE, DOC_SOURCE, PAGE_SOURCE)])
+
     def settled(self) -> "Landed":
         """Decode everything once: the rows are written to the shared work folder and read from there.
 
