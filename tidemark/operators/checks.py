@@ -8,15 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class KeyViolation(Exception):
-    """A key that must be unique occurs more than once."""
-
-
-def dedup_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows equal on all of ``cols`` (all columns when omitted), keeping those columns."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by two or more rows: ``keys..., row_count, distinct_rows``.
 
@@ -30,21 +21,12 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
                    .where(F.col("row_count") > 1))
 
 
-def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "rows") -> None:
-    """Raise ``KeyViolation`` if any value of ``keys`` occurs twice (NULL counts as a value)."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1)
-    sample = dup.limit(5).collect()
-    if sample:
-        shown = ", ".join(str(tuple(r[k] for k in keys)) for r in sample)
-        raise KeyViolation(f"{what}: key {list(keys)} is not unique, e.g. {shown}")
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` values per key, all columns kept.
 
-    Implemented as ``max(struct(order..., row...))`` per key: a hash aggregate
+    Implemented as ``max(struct(order..., row...))`` per key: an aggregate
     with map-side combining, so repeated extracts of a key shrink before the
-    shuffle and no sort of whole partitions is needed. Ties on ``order`` are
+    shuffle. Spark sorts by key for it, since the packed row has no fixed size. Ties on ``order`` are
     broken by the remaining columns, which makes the pick deterministic.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]

@@ -41,8 +41,3 @@ def flatten_struct(df: DataFrame, col: str, sep: str = "_", keep: tuple[str, ...
     on the same row, so nothing has to be joined back by position.
     """
     return df.select(*[F.col(k) for k in keep], *flatten_columns(df, col, sep))
-
-
-def records_to_table(df: DataFrame, record_col: str) -> DataFrame:
-    """One column per top-level field of the record struct; ``id`` stays an ordinary column."""
-    return df.select(f"{record_col}.*")

@@ -19,12 +19,6 @@ from tidemark.functions.numeric import growth_ratio
 DEFAULT_THRESHOLDS = {"day": 1, "week": 5, "month": 25}
 
 
-def flag_active(count: str | Column, min_count: int) -> Column:
-    """1 when ``count`` reaches ``min_count`` (inclusive), else 0."""
-    c = F.col(count) if isinstance(count, str) else count
-    return F.when(c >= F.lit(min_count), F.lit(1)).otherwise(F.lit(0))
-
-
 def period_counts(df: DataFrame, entity: str, ts: str, grains: Sequence[str] = ("day", "week", "month"),
                   count_name: str = "orders_received") -> DataFrame:
     """Rows per entity and period for each grain: ``grain, period_start, <entity>, <count_name>``.
@@ -101,13 +95,6 @@ def top_k(df: DataFrame, group: Sequence[str], key: str, metric: str, k: int,
               .where(F.col(rank_name) <= k))
 
 
-def running_sum(df: DataFrame, value: str, by: Sequence[str], order: str, name: str) -> DataFrame:
-    """Running total of ``value`` per ``by`` in ``order``, from the first row to the current one."""
-    w = (Window.partitionBy(*by).orderBy(order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(name, F.sum(value).over(w))
-
-
 def previous(df: DataFrame, value: str, by: Sequence[str], order: str, name: str) -> DataFrame:
     """The previous row's ``value`` per ``by`` in ``order`` (NULL on the first row)."""
     return df.withColumn(name, F.lag(value).over(Window.partitionBy(*by).orderBy(order)))

@@ -65,11 +65,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def scan_table(spark: SparkSession, base: str, name: str = "order_items") -> DataFrame:
-    """Scan a commerce table; a thin job wrapper kept for symmetry with the other sources."""
-    return read_table(spark, base, name)
-
-
 class CommerceTables:
     """The three commerce inputs, read lazily from one folder."""
 
