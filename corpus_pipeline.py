@@ -33,8 +33,9 @@ def accept_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Lines that match an earlier line go, and with them documents that hold nothing else."""
-    left = remove_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    """Lines that match an earlier line go, and with them documents that hold no other words."""
+    left = remove_repeated_lines(docs)
+    left = left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return left.select(*docs.columns)

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_repeated_lines
 from tidemark.llm import simhash
 from tidemark.llm.decontaminate import fewest_edits, find_leaks
 from tidemark.llm.exact_dedup import exact_duplicates
@@ -93,9 +94,9 @@ def test_line_dedup(docs, rows, nothing):
         kept = []
         for line in text.split("\n"):
             words = set(word.findall(line.encode().lower()))
-            if len(words) < 5 or not any(len(words & s) >= 0.8 * len(words | s) - 1e-9 for s in seen):
+            if not words or not any(len(words & s) >= 0.8 * len(words | s) - 1e-9 for s in seen):
                 kept.append(line)
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         want[i] = "\n".join(kept)
     got = remove_repeated_lines(docs)
@@ -105,6 +106,20 @@ def test_line_dedup(docs, rows, nothing):
     assert remove_repeated_lines(nothing).count() == 0
 
 
+def test_line_dedup_of_short_lines(spark):
+    texts = ["Les.\n\n---\nred green blue grey\n今天天气很好我们去公园散步", "les\n\n---\nred green blue\n今天天气很好我们去公园散步",
+             "grey blue green red pink\nblue, red, green!\nred green\nLes uns"]
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    # Four of five words are 80 %, three of four are not.
+    assert {r.doc_id: r.text for r in got} == {0: texts[0], 1: "\n---\nred green blue", 2: "red green\nLes uns"}
+
+
+def test_copies_leave_no_fragments(spark):
+    text = "Les.\n\n---\none two three four five six\n"
+    docs = spark.createDataFrame([(0, text), (1, text), (2, "---"), (3, text + "é")], "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_lines(spark, docs, "").collect()} == {0, 2, 3}
+
+
 def plain_simhash(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -10,7 +10,8 @@ the lines that pass are fetched and the similarity is verified. (Xiao et al.,
 filter is from Sandes et al., 2020.)
 
 Lines with equal sets are one class from the start, so a line that occurs in
-every document meets others once. Texts stay in place until the last step.
+every document meets others once. Sets too small to be similar to any other set
+only need this. Texts stay in place until the last step.
 """
 
 from __future__ import annotations
@@ -29,13 +30,12 @@ from tidemark.llm.text_bytes import FOLDED, Sums, mix, slices, word_bounds
 RARITY_BITS = 18
 #: A word's number: 8 bits for how common it is, then 34 bits of its hash.
 HASH_BITS = 34
-LEAST_WORDS = 5
 #: Bits of a set's parity bitmap: 64 in one number, the others beside size and position.
 BITMAP = 88
 
 
 class Lines:
-    """The lines of a slice of texts with at least five different words, as sorted sets of numbers."""
+    """The lines of a slice of texts that hold words, as sorted sets of numbers."""
 
     def __init__(self, offsets: np.ndarray, data: np.ndarray, common: np.ndarray):
         start, end, row = word_bounds(data, offsets)
@@ -49,17 +49,15 @@ class Lines:
         keyed = keyed[np.concatenate([[True], keyed[1:] != keyed[:-1]])] if len(keyed) else keyed
         line = (keyed >> shift).astype(np.int64)
         size = np.bincount(line, minlength=len(ids))
-        long = size >= LEAST_WORDS
-        self.words, line = keyed[long[line]] & np.uint64((1 << HASH_BITS + 8) - 1), line[long[line]]
-        self.size = size[long]
-        self.first = np.cumsum(self.size) - self.size
-        self.line = np.repeat(np.arange(len(self.size)), self.size)
+        self.words, self.line, self.size = keyed & np.uint64((1 << HASH_BITS + 8) - 1), line, size
+        self.first = np.cumsum(size) - size
         begins = np.concatenate([[True], dense[1:] != dense[:-1]]) if len(dense) else np.empty(0, bool)
-        self.row = row[begins][long]
-        self.number = (breaks[start[begins]] - breaks[offsets[row[begins]]])[long]
+        self.row = row[begins]
+        self.number = breaks[start[begins]] - breaks[offsets[self.row]]
         mixed = mix(self.words)
         if len(self.size):
-            self.set = mix(np.add.reduceat(mixed, self.first)).view(np.int64)
+            # A single word's number is too short to tell all such lines apart; its whole hash is not.
+            self.set = np.where(size == 1, word[begins], mix(np.add.reduceat(mixed, self.first))).view(np.int64)
             place = mixed % np.uint64(BITMAP)
             flag = np.uint64(1) << (place & np.uint64(63))
             low = place < 64
@@ -68,9 +66,12 @@ class Lines:
             self.set, self.bits = np.empty(0, np.int64), [np.empty(0, np.uint64)] * 2
 
     def prefix(self, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index in ``words``, line and position of every prefix word."""
-        at = np.arange(len(self.words)) - self.first[self.line]
-        taken = np.flatnonzero(at < self.size[self.line] - np.ceil(similarity * self.size[self.line] - 1e-9) + 1)
+        """Index in ``words``, line and position of every prefix word.
+
+        A set that isn't similar even to itself with one more word is similar to no other set and has no prefix.
+        """
+        at, size = np.arange(len(self.words)) - self.first[self.line], self.size[self.line]
+        taken = np.flatnonzero((at < size - np.ceil(similarity * size - 1e-9) + 1) & (size >= similarity * (size + 1) - 1e-9))
         return taken, self.line[taken], at[taken]
 
 
@@ -148,8 +149,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_rows:
     Lines end at line feeds. A line goes if an earlier one, by document id and
     then place, has a word set with a Jaccard similarity of at least
     ``similarity``, whether or not that one stays. Words are runs of letters and
-    digits with A-Z lower-cased. Lines with fewer than five different words
-    always stay. Null texts stay null and have 0 lines. Of rows that repeat a
+    digits with A-Z lower-cased; a run in a script without spaces is one word.
+    Lines without words always stay. Null texts stay null and have 0 lines. Of rows that repeat a
     document one copy of the text counts as the earlier one, so all of them keep
     the same lines. Added columns replace any of the same name.
     """
