@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
-from tidemark.llm import simhash
+from tidemark.llm import repeats, simhash
 from tidemark.llm.decontaminate import fewest_edits, find_leaks
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.licences import scan_licences
@@ -72,9 +72,8 @@ def test_exact_duplicates(docs, rows, nothing):
     assert exact_duplicates(nothing).count() == 0
 
 
-@pytest.mark.parametrize("block_rows", [2048, 3])
-def test_repeated_spans(docs, rows, nothing, block_rows):
-    texts = [(r[0], (r[1] or "").encode()) for r in rows]
+def without_repeats(texts):
+    """Ids and hashes of what is left of ``(id, bytes)`` texts, counted."""
     seen = Counter(t[p:p + 200] for _, t in texts for p in range(len(t) - 199))
     want = Counter()
     for i, t in texts:
@@ -83,11 +82,31 @@ def test_repeated_spans(docs, rows, nothing, block_rows):
             if seen[t[p:p + 200]] > 1:
                 kept[p:p + 200] = bytes(200)
         want[i, hashlib.sha256(bytes(b for b, k in zip(t, kept) if k)).hexdigest()] += 1
+    return want
+
+
+@pytest.mark.parametrize("block_rows", [2048, 3])
+def test_repeated_spans(docs, rows, nothing, block_rows):
     got = repeated_spans(docs, block_rows=block_rows).select("doc_id", kept_sha256("text", "spans")).collect()
-    assert Counter(map(tuple, got)) == want
+    assert Counter(map(tuple, got)) == without_repeats([(r[0], (r[1] or "").encode()) for r in rows])
     assert repeated_spans(nothing).count() == 0
 
 
+def test_texts_with_one_header_never_meet_in_one_task(spark, monkeypatch):
+    rng, compare = random.Random(6), repeats.repeated_starts
+    header = sentence(rng, 80)
+    texts = [(i, header + sentence(rng, 60)) for i in range(150)]
+
+    def compare_few(data, offsets, anchor, group, length):
+        assert np.unique(group, return_counts=True)[1].max(initial=0) <= 40
+        return compare(data, offsets, anchor, group, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", compare_few)
+    found = repeated_spans(spark.createDataFrame(texts, "doc_id long, text string"), block_rows=20)
+    got = found.select("doc_id", kept_sha256("text", "spans")).collect()
+    assert Counter(map(tuple, got)) == without_repeats([(i, t.encode()) for i, t in texts])
+
+
 def test_line_dedup(docs, rows, nothing):
     word, seen, want = re.compile(rb"[0-9A-Za-z\x80-\xff]+"), [], {}
     for i, text in sorted((r[0], r[1]) for r in rows[:-2] if r[1] is not None):

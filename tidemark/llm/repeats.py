@@ -12,7 +12,11 @@ Spark sorts anchors by rank and then by the rank of all 368 bytes that a repeat
 over them could touch. Unique anchors leave, and those whose whole surroundings
 occur again are done. What is left lies at the edges of copies: there, positions
 around anchors of one rank meet in one task, and doubling goes on from 50 to 100
-to 200 bytes until a position is unique or has reached the full length.
+to 200 bytes until a position is unique or has reached the full length. Where
+one anchor starts too many different stretches for a task, as after a header
+that many texts share, every 200-byte string over it is hashed instead and equal
+hashes are found by sorting. That takes more rows for an anchor, but their number
+grows with the anchors only.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.documents import meet_in_blocks, settle, split_at_groups, whole_groups
+from tidemark.llm.documents import settle, split_at_groups, whole_groups
 from tidemark.llm.text_bytes import Sums, mix, slices
 
 ANCHOR_BYTES = 32
@@ -139,7 +143,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 2048,
     ``length`` bytes which also start elsewhere, in the same or another text.
     They are in order and don't touch. Null texts come back empty; texts
     shorter than ``length`` have no spans. Rows that repeat a text, with the
-    same id or not, repeat each other.
+    same id or not, repeat each other. Stretches around an anchor are compared in
+    one task if there are at most ``block_rows``.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("tag", F.xxhash64("text", "doc_id"))
@@ -161,9 +166,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 2048,
     found = texts.mapInArrow(find, f"name long, whole long, doc_id {id_type}, tag long, at long")
     ranked = settle(found.repartition("name").sortWithinPartitions("name", "whole")
                          .mapInArrow(settle_whole_stretches, f"name long, doc_id {id_type}, tag long, at long, open boolean"))
-    places = (meet_in_blocks(ranked.where("open").select("name", "doc_id", "tag", "at"), "name", "at", block_rows)
-              .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"))
-              .agg(F.collect_set(F.struct("meet", "at")).alias("places")))
+    undecided = ranked.where("open").select(F.col("name").alias("meet"), "doc_id", "tag", "at")
+    common = settle(undecided.groupBy("meet").count().where(F.col("count") > block_rows).select("meet"))
+
+    def by_text(rows, place):
+        return rows.groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).agg(F.collect_set(place).alias("places"))
+
+    places = by_text(undecided.join(common, "meet", "left_anti"), F.struct("meet", "at"))
     same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag"))
 
     def cut_out(batches):
@@ -204,10 +213,33 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 2048,
                                    pa.array(starts[first] + shift), pa.array(starts[last] + shift + length)],
                                   names=["doc_id", "tag", "start", "end"])
 
+    def strings(batches):
+        for batch in batches:
+            for first, offsets, data in slices(batch.column("text")):
+                places = batch.column("places").slice(first, len(offsets) - 1)
+                row = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+                at = places.flatten().to_numpy() + offsets[row]
+                low = np.maximum(offsets[row], at + ANCHOR_BYTES - length)
+                sizes = np.minimum(at, offsets[row + 1] - length) - low + 1
+                # A string over several anchors counts once.
+                start = np.unique(np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes))
+                row = np.searchsorted(offsets, start, "right") - 1
+                yield pa.record_batch([pa.array(Sums(data).between(start, start + length).view(np.int64)),
+                                       batch.column("doc_id").take(pa.array(row + first)),
+                                       batch.column("tag").take(pa.array(row + first)), pa.array(start - offsets[row])],
+                                      names=["name", "doc_id", "tag", "at"])
+
     covered = (texts.join(places, same_text).select("doc_id", "tag", "text", "places")
                     .mapInArrow(cut_out, f"meet long, doc_id {id_type}, tag long, at long, stretch binary")
                     .repartition("meet").sortWithinPartitions("meet")
                     .mapInArrow(double, f"doc_id {id_type}, tag long, start long, end long"))
+    if not common.isEmpty():
+        crowded = by_text(undecided.join(common, "meet", "left_semi"), F.col("at"))
+        repeated = (texts.join(crowded, same_text).select("doc_id", "tag", "text", "places")
+                         .mapInArrow(strings, f"name long, doc_id {id_type}, tag long, at long")
+                         .repartition("name").sortWithinPartitions("name").withColumn("whole", F.col("name"))
+                         .mapInArrow(settle_whole_stretches, f"name long, doc_id {id_type}, tag long, at long, open boolean"))
+        covered = covered.unionByName(repeated.select("doc_id", "tag", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
     # Ends may lie past the text's; they are cut when pieces are joined.
     covered = covered.unionByName(ranked.where("not open").select(
         "doc_id", "tag", F.greatest(F.lit(0), F.col("at") + ANCHOR_BYTES - length).cast("long").alias("start"),
