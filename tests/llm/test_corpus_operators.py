@@ -253,3 +253,22 @@ def test_quality(spark, nothing):
     assert sum(got[i] == (i % 8 > 1) for i in held_out) >= 0.98 * len(held_out)
     assert got[900] and got[901] and got[902]
     assert score_quality(nothing).count() == 0
+
+
+@pytest.mark.parametrize("listed", ["none", "one", "toxic only", "fine only"])
+def test_quality_with_few_or_one_sided_annotations(spark, listed):
+    # Invented insults and junk.
+    rng = random.Random(7)
+    texts = []
+    for i in range(800):
+        words = sentence(rng, 80).split()
+        if i % 8 == 0:
+            words[10], words[40] = "idiot", "pathetic"
+        if i % 8 == 1:
+            words = [w + "$$$" for w in words]
+        texts.append((i, " ".join(words)))
+    labels = {"none": [], "one": [(2, 1, 0)], "toxic only": [(i, None, 1) for i in range(0, 800, 16)],
+              "fine only": [(i, 1, 0) for i in range(2, 800, 8)]}[listed]
+    scored = score_quality(spark.createDataFrame(texts, "doc_id long, text string"),
+                           spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), train_rows=80)
+    assert sum(r.kept == (r.doc_id % 8 > 1) for r in scored.collect()) >= 0.98 * len(texts)

@@ -17,6 +17,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,12 +123,15 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     The last column holds human annotations. Their error rates are estimated
     too but stay below ``ANNOTATORS_MISS`` and ``ANNOTATORS_ACCUSE``; else two
     word lists that agree would outvote a person about languages they lack.
+    How many documents are bad is estimated without annotated ones, which may
+    have been listed because they are bad.
     """
+    open_ = patterns[:, -1] < 0 if (patterns[:, -1] < 0).any() else np.ones(len(patterns), bool)
     bad = np.where((patterns == 1).any(axis=1), 0.8, 0.05)
     for _ in range(rounds):
         score = np.zeros(len(patterns))
         for weight, sign in ((bad * counts, 1), ((1 - bad) * counts, -1)):
-            score += sign * math.log(weight.sum() + 1)
+            score += sign * math.log(weight[open_].sum() + 1)
             for i, votes in enumerate(patterns.T):
                 yes = (weight[votes == 1].sum() + 0.1) / (weight[votes >= 0].sum() + 0.2)
                 if i == patterns.shape[1] - 1:
@@ -166,11 +170,12 @@ def _train(texts: DataFrame, voted: DataFrame, aspect: Aspect, train_rows: int,
         return np.zeros(1 << BUCKET_BITS, np.float32), np.zeros(len(ALL_LABELLERS)), 0.0
     patterns["target"] = label_model(patterns[columns].to_numpy(), patterns["count"].to_numpy(float))
     target = {tuple(p[:-1]): p[-1] for p in patterns[[*columns, "target"]].itertuples(index=False, name=None)}
-    # Annotated rows come first, then any others, both in an order that depends on ids only.
-    taken = (voted.orderBy(F.col(aspect.annotation) < 0, F.xxhash64("doc_id"), "doc_id").limit(train_rows)
-                  .select("doc_id", *ALL_LABELLERS, aspect.annotation).toPandas())
-    if (taken[aspect.annotation] >= 0).any():
-        taken = taken[taken[aspect.annotation] >= 0]
+    # Half of the sample is for annotated rows and half for others, in an order that depends on ids only; either fills up the other.
+    annotated, others = (voted.where(known).orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
+                              .select("doc_id", *ALL_LABELLERS, aspect.annotation).toPandas()
+                         for known in (F.col(aspect.annotation) >= 0, F.col(aspect.annotation) < 0))
+    annotated = annotated[:max(train_rows - len(others), train_rows // 2)]
+    taken = pd.concat([annotated, others[:train_rows - len(annotated)]])
     taken = taken[taken["doc_id"].notna()].drop_duplicates("doc_id").reset_index(drop=True)
     goal = np.array([target[p] for p in taken[columns].itertuples(index=False, name=None)])
     number = texts.sparkSession.sparkContext.broadcast({d: i for i, d in enumerate(taken["doc_id"])})
@@ -215,7 +220,10 @@ def _train(texts: DataFrame, voted: DataFrame, aspect: Aspect, train_rows: int,
                         goal, len(chosen) + len(ALL_LABELLERS))
     buckets = np.zeros(1 << BUCKET_BITS, np.float32)
     buckets[chosen] = fitted[:len(chosen)]
-    return buckets, fitted[len(chosen):-1], float(fitted[-1])
+    # The sample may hold more bad documents than the corpus, as annotated ones do if only bad ones are listed.
+    everywhere = float(np.clip(np.average(patterns["target"], weights=patterns["count"]), 1e-6, 1 - 1e-6))
+    constant = fitted[-1] + math.log(everywhere / (1 - everywhere)) - math.log(share / (1 - share))
+    return buckets, fitted[len(chosen):-1], float(constant)
 
 
 def score_quality(docs: DataFrame, annotations: DataFrame | None = None, train_rows: int = 10_000,
@@ -225,8 +233,8 @@ def score_quality(docs: DataFrame, annotations: DataFrame | None = None, train_r
     The first two are probabilities; a document is kept if both are below one
     half. ``annotations`` (doc_id, quality, toxic; 0 or 1, null if unknown) may
     cover any part of the documents. The voting statistics cover all documents;
-    each scorer is fitted on at most ``train_rows`` documents, annotated ones if
-    there are any. Null, empty and very short texts get no quality votes and
+    each scorer is fitted on at most ``train_rows`` documents, half of them
+    annotated if there are as many. Null, empty and very short texts get no quality votes and
     are kept unless their words speak against them. Repeated rows are judged
     alike. An empty table gives an empty result.
     """
