@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.bpe import decode_tokens, encode_texts, read_definition
 from tidemark.llm.decontaminate import find_leaks
 from tidemark.llm.documents import read_documents, read_input
 from tidemark.llm.exact_dedup import exact_duplicates
+from tidemark.llm.filter_audit import audit_filters, text_failures
 from tidemark.llm.licences import scan_licences
 from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.quality import score_quality
 from tidemark.llm.repeats import kept_sha256, repeated_spans
 from tidemark.llm.simhash import near_duplicates
+from tidemark.llm.spelling import count_words, spelling_variants
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.url_rules import judge_urls, rule_table
 
@@ -84,3 +87,24 @@ def accepted_documents(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark items found in documents, exact or with up to a fifth of their words edited."""
     return find_leaks(read_documents(spark, base), read_input(spark, base, "benchmark"), similarity=0.8)
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document encoded and decoded again: how many tokens it has, and digests of its token ids and decoded text."""
+    definition = read_definition()
+    decoded = decode_tokens(encode_texts(read_documents(spark, base), definition), definition)
+    return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove from each source, step by step in each of their 120 orders."""
+    failures = text_failures(read_documents(spark, base), read_input(spark, base, "labels"))
+    letters = {"short": "A", "repetitive": "B", "shouting": "C", "symbols": "D", "copy": "E"}
+    return audit_filters(failures, "part", letters, ["good", "toxic"])
+
+
+def spelling_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Words of five letters or more that occur at least three times, under their most used spelling."""
+    words = count_words(read_documents(spark, base), slips=97)
+    return spelling_variants(words.where("n >= 3 AND length(word) >= 5"))
