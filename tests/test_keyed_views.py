@@ -87,24 +87,23 @@ def versions(spark, folder):
 
 
 def test_views_refreshed_in_parts_equal_one_refresh(spark, sf001, scratch):
-    landed = L.Landed.read(spark, sf001).settled()
-
-    def part(keep):
-        return L.Landed(*[rows.where(keep) for rows in (landed.listing, landed.docs, landed.pages)])
-
-    once, parts = f"{scratch}/once", f"{scratch}/parts"
-    crawls.refresh_current_views(landed, once)
-    # Later crawls first; the second refresh sees everything and merges only what is new.
-    middle = landed.listing.agg(F.percentile_approx("crawl_id", 0.5)).first()[0]
-    crawls.refresh_current_views(part(F.col("crawl_id") >= middle), parts)
-    crawls.refresh_current_views(landed, parts)
-    for name in crawls.CURRENT_VIEWS:
-        want = crawls._view_table(spark, once, name).collect()
-        assert want
-        assert_same_rows(crawls._view_table(spark, parts, name).collect(), want)
-    before = versions(spark, parts)
-    crawls.refresh_current_views(landed, parts)
-    assert versions(spark, parts) == before
+    with L.Landed.read(spark, sf001).settled() as landed:
+        def part(keep):
+            return L.Landed(*[rows.where(keep) for rows in (landed.listing, landed.docs, landed.pages)])
+
+        once, parts = f"{scratch}/once", f"{scratch}/parts"
+        crawls.refresh_current_views(landed, once)
+        # Later crawls first; the second refresh sees everything and merges only what is new.
+        middle = landed.listing.agg(F.percentile_approx("crawl_id", 0.5)).first()[0]
+        crawls.refresh_current_views(part(F.col("crawl_id") >= middle), parts)
+        crawls.refresh_current_views(landed, parts)
+        for name in crawls.CURRENT_VIEWS:
+            want = crawls._view_table(spark, once, name).collect()
+            assert want
+            assert_same_rows(crawls._view_table(spark, parts, name).collect(), want)
+        before = versions(spark, parts)
+        crawls.refresh_current_views(landed, parts)
+        assert versions(spark, parts) == before
 
 
 def test_upsert_without_news_writes_nothing(spark, scratch):

@@ -2,9 +2,15 @@
 
 import datetime as dt
 import json
+import os
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from tidemark.plans import playlists, validity
+from tidemark.session import work_dir
+from tidemark.sources import csv_sink
 from tidemark.sources import landed as src
 
 AT = dt.datetime(2024, 1, 1)
@@ -40,7 +46,15 @@ def test_tables_of_small_crawls(spark, scratch):
     for name, rows in ((src.LISTING_PAGES, pages), (src.PLAYLIST_DOCS, docs), (src.ITEM_PAGES, [])):
         spark.createDataFrame(rows, src.ENVELOPES[name]).write.parquet(f"{scratch}/{name}.parquet")
 
-    got = {name: Counter(map(tuple, df.collect())) for name, df in playlists.accepted_tables(spark, scratch).items()}
+    # The job's answer, twice: a second run replaces the tables and leaves nothing of the decoded responses behind.
+    counts = {(1, "c", True, 3, 3, 3, 7, 9, 3), (2, "c", False, *6 * [None]), (3, "c", False, *6 * [None])}
+    for _ in range(2):
+        assert set(map(tuple, playlists.playlist_pipeline(spark, scratch, f"{scratch}/out").collect())) == counts
+        assert os.listdir(work_dir(spark, "landed").removeprefix("file:")) == []
+    with playlists.accepted_crawl_tables(spark, scratch) as (_, tables):
+        schemas = {name: df.schema for name, df in tables.items()}
+    written = csv_sink.read_tables(spark, schemas, f"{scratch}/out")
+    got = {name: Counter(map(tuple, df.collect())) for name, df in written.items()}
 
     def entry(i):
         return (1, i, "onetwo", f"n-{i}", "s", f"h-{i}", 3)
@@ -66,6 +80,24 @@ def test_tables_of_small_crawls(spark, scratch):
     }
 
 
+def test_tables_are_replaced_together(spark, scratch):
+    def tables(n, broken=False):
+        rows = spark.range(n)
+        return {"a": rows, "b": rows.select(F.when(F.lit(broken), F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))}
+
+    def sizes():
+        return [df.count() for df in csv_sink.read_tables(spark, {"a": "id long", "b": "id long"}, scratch).values()]
+
+    csv_sink.write_tables(spark, tables(3), scratch)
+    assert sizes() == [3, 3]
+    with pytest.raises(Exception, match="stopped"):
+        csv_sink.write_tables(spark, tables(5, broken=True), scratch)
+    assert sizes() == [3, 3]
+    for n in (4, 6):
+        csv_sink.write_tables(spark, tables(n), scratch)
+        assert sizes() == [n, n]
+
+
 def test_validity_finds_broken_links(spark):
     def table(rows, columns):
         return spark.createDataFrame(rows, f"crawl_id long, {columns}")

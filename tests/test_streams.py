@@ -154,11 +154,10 @@ def test_stream_tables_read_back_like_batch_tables(spark, sf001, scratch):
         land(read_landed_raw(spark, sf001, t), landing, t)
     ls.ingest(spark, landing, raw, os.path.join(scratch, "ck_ingest"))
     ls.playlist_tables(spark, raw, out, status, os.path.join(scratch, "ck_pt"))
-    batch = playlists.accepted_tables(spark, sf001)
 
     rows = ls.accepted_rows(spark, out, status).persist()
     for name in playlists.TABLE_NAMES:
-        want = batch[name]
+        want = playlists.accepted_table(spark, sf001, name)
         got = rows.where(F.col("table_name") == name)
         assert_same_rows(got.select(*want.columns).collect(), want.collect())
         absent = [c for c in ls.ALL_ROWS_COLUMNS if c not in want.columns]

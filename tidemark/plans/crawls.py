@@ -236,10 +236,10 @@ def refresh_current_views(landed: L.Landed, folder: str, names: tuple[str, ...]
     if pending.isEmpty():
         return
     crawls = pending.select("crawl_id").distinct()
-    fresh = L.Landed(*[part.join(crawls, "crawl_id", "left_semi")
-                       for part in (landed.listing, landed.docs, landed.pages)]).settled()
-    for name in names:
-        current_view(spark, name, f"{folder}/{name}", fresh)
+    fresh = L.Landed(*[part.join(crawls, "crawl_id", "left_semi") for part in (landed.listing, landed.docs, landed.pages)])
+    with fresh.settled() as decoded:
+        for name in names:
+            current_view(spark, name, f"{folder}/{name}", decoded)
     merged.upsert(pending)
 
 

@@ -16,7 +16,8 @@ tasks as its pages.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.cursors import next_limit, next_offset
 from tidemark.operators.chains import complete_chains, reachable_offsets
 from tidemark.operators.nested import flatten_struct
-from tidemark.session import ensure_checkpoint_dir, work_dir
+from tidemark.session import ensure_checkpoint_dir, scratch_folder
 from tidemark.sources import landed as src
 
 LISTING_SOURCE = src.LISTING_PAGES
@@ -51,20 +52,22 @@ class Landed:
         return cls(*[src.decode(spark.createDataFrame([], src.ENVELOPES[table]), table)
                      for table in (LISTING_SOURCE, DOC_SOURCE, PAGE_SOURCE)])
 
-    def settled(self) -> "Landed":
+    @contextmanager
+    def settled(self) -> Iterator["Landed"]:
         """Decode everything once: the rows are written to the shared work folder and read from there.
 
         Jobs that use the tables several times then read only the columns and
-        nested fields that each step needs, and a lost executor costs no decoding.
+        nested fields that each step needs, and a lost executor costs no
+        decoding. The rows are removed when the block ends, so results must be
+        written or checkpointed inside it.
         """
         spark = self.listing.sparkSession
-        folder = work_dir(spark, "landed", uuid.uuid4().hex)
+        with scratch_folder(spark, "landed") as folder:
+            def keep(df: DataFrame, table: str) -> DataFrame:
+                df.write.parquet(f"{folder}/{table}")
+                return spark.read.schema(df.schema).parquet(f"{folder}/{table}")
 
-        def keep(df: DataFrame, table: str) -> DataFrame:
-            df.write.parquet(f"{folder}/{table}")
-            return spark.read.schema(df.schema).parquet(f"{folder}/{table}")
-
-        return Landed(keep(self.listing, LISTING_SOURCE), keep(self.docs, DOC_SOURCE), keep(self.pages, PAGE_SOURCE))
+            yield Landed(keep(self.listing, LISTING_SOURCE), keep(self.docs, DOC_SOURCE), keep(self.pages, PAGE_SOURCE))
 
 
 # --------------------------------------------------------------------------- entries and items

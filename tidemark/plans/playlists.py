@@ -20,6 +20,9 @@ each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,34 +110,37 @@ def build_tables(landed: L.Landed, items: DataFrame, accepted: DataFrame) -> dic
     }
 
 
-def accepted_crawl_tables(spark: SparkSession, base: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The accepted crawls under ``base``, one row each, and their six tables."""
-    landed = L.Landed.read(spark, base).settled()
-    items = L.assembled_items(landed.docs, landed.pages)
-    # One row per crawl, kept because each table filters by it more than once.
-    ok = accepted_crawls(landed, items).where("accepted").checkpoint(eager=True)
-    return ok, build_tables(landed, items, ok)
+@contextmanager
+def accepted_crawl_tables(spark: SparkSession, base: str) -> Iterator[tuple[DataFrame, dict[str, DataFrame]]]:
+    """The accepted crawls under ``base``, one row each, and their six tables, which can be read inside the block."""
+    with L.Landed.read(spark, base).settled() as landed:
+        items = L.assembled_items(landed.docs, landed.pages)
+        # One row per crawl, kept because each table filters by it more than once.
+        ok = accepted_crawls(landed, items).where("accepted").checkpoint(eager=True)
+        yield ok, build_tables(landed, items, ok)
 
 
-def accepted_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The six tables of every accepted crawl under ``base``."""
-    return accepted_crawl_tables(spark, base)[1]
+def accepted_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One of the six tables for every accepted crawl under ``base``."""
+    with accepted_crawl_tables(spark, base) as (_, tables):
+        return tables[name].checkpoint(eager=True)
 
 
 def playlist_pipeline(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Build, check and write the six tables for every accepted crawl.
 
     The checks run as an action before the first write, so a rejected crawl
-    writes nothing; output folders are replaced, so a rerun after a stop gives
-    the same rows. Returns per crawl: category, accepted, and the row count
-    written to each table (read back from the files), NULL when rejected.
+    writes nothing. The six tables replace earlier ones together: until all are
+    written, ``csv_sink.read_tables`` gives the earlier ones. Returns per
+    crawl: category, accepted, and the row count written to each table (read
+    back from the files), NULL when rejected.
     """
-    landed = L.Landed.read(spark, base).settled()
-    items = L.assembled_items(landed.docs, landed.pages)
-    verdict = accepted_crawls(landed, items).checkpoint(eager=True)
-    tables = build_tables(landed, items, verdict.where("accepted"))
-    written = csv_sink.sink_csv_gzip(spark, tables, out_dir)
-    result = verdict
+    with L.Landed.read(spark, base).settled() as landed:
+        items = L.assembled_items(landed.docs, landed.pages)
+        result = verdict = accepted_crawls(landed, items).checkpoint(eager=True)
+        tables = build_tables(landed, items, verdict.where("accepted"))
+        csv_sink.write_tables(spark, tables, out_dir)
+        written = csv_sink.read_tables(spark, {name: df.schema for name, df in tables.items()}, out_dir)
     for name in TABLE_NAMES:
         counts = written[name].groupBy("crawl_id").agg(F.count(F.lit(1)).alias(name))
         result = result.join(counts, "crawl_id", "left")
@@ -160,35 +166,35 @@ def playlist_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def crawl_violations_job(spark: SparkSession, base: str) -> DataFrame:
     """Every reason a crawl is rejected."""
-    landed = L.Landed.read(spark, base).settled()
-    return crawl_violations(landed, L.assembled_items(landed.docs, landed.pages))
+    with L.Landed.read(spark, base).settled() as landed:
+        return crawl_violations(landed, L.assembled_items(landed.docs, landed.pages)).checkpoint(eager=True)
 
 
 def category_playlist_records(spark: SparkSession, base: str) -> DataFrame:
     """One row per listing entry of each accepted crawl, line feeds removed from descriptions."""
-    return accepted_tables(spark, base)["category_playlist_records"]
+    return accepted_table(spark, base, "category_playlist_records")
 
 
 def playlist_records(spark: SparkSession, base: str) -> DataFrame:
     """Follower count of every listed playlist per listing entry of each accepted crawl."""
-    return accepted_tables(spark, base)["playlist_records"]
+    return accepted_table(spark, base, "playlist_records")
 
 
 def tracks_records(spark: SparkSession, base: str) -> DataFrame:
     """Distinct tracks of the listed playlists of each accepted crawl."""
-    return accepted_tables(spark, base)["tracks_records"]
+    return accepted_table(spark, base, "tracks_records")
 
 
 def playlist_track_id_records(spark: SparkSession, base: str) -> DataFrame:
     """Playlist-to-track links per listing entry and item of each accepted crawl."""
-    return accepted_tables(spark, base)["playlist_track_id_records"]
+    return accepted_table(spark, base, "playlist_track_id_records")
 
 
 def track_artist_id_records(spark: SparkSession, base: str) -> DataFrame:
     """Track-to-artist links per listing entry, item and credit of each accepted crawl."""
-    return accepted_tables(spark, base)["track_artist_id_records"]
+    return accepted_table(spark, base, "track_artist_id_records")
 
 
 def artists_records(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (id, name) artists of each accepted crawl."""
-    return accepted_tables(spark, base)["artists_records"]
+    return accepted_table(spark, base, "artists_records")

@@ -60,5 +60,5 @@ def check_tables(tables: dict[str, DataFrame], crawls: DataFrame) -> DataFrame:
 
 def playlist_tables_validity(spark: SparkSession, base: str) -> DataFrame:
     """Test the six playlist tables of every accepted crawl."""
-    crawls, tables = P.accepted_crawl_tables(spark, base)
-    return check_tables(tables, crawls)
+    with P.accepted_crawl_tables(spark, base) as (crawls, tables):
+        return check_tables(tables, crawls).checkpoint(eager=True)

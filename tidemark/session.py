@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +27,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Results that a job keeps go once nothing refers to them any more.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                # Streams keep one state row per key ever seen; RocksDB keeps it off the JVM heap.
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
@@ -51,6 +56,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "tidemark", *parts])
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Path of a new folder in the shared work folder; what is written there goes when the block ends."""
+    folder = work_dir(spark, name, uuid.uuid4().hex)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def path_tag(*values: str) -> str:
     """Short stable tag naming state that belongs to a given set of inputs."""
     return hashlib.sha1("\x00".join(values).encode()).hexdigest()[:12]
