@@ -134,6 +134,32 @@ def track_popularity_history(spark: SparkSession, base: str) -> DataFrame:
                       F.lag("max_popularity").over(w).alias("previous_max"))
 
 
+def popularity_at(additions: DataFrame, readings: DataFrame) -> DataFrame:
+    """``additions`` with the last popularity read at or before ``added_at``, and the last one of all.
+
+    ``readings``: track_id, crawl_time, crawl_id, popularity, none of them null.
+    A track has one reading per crawl, so its readings travel as one sorted
+    array, and each addition looks up its time there. Both sides are shuffled
+    once, and a track on very many playlists can be split over tasks.
+    """
+    known = readings.groupBy("track_id").agg(
+        F.sort_array(F.collect_list(F.struct("crawl_time", "crawl_id", "popularity"))).alias("read"))
+    until_then = F.filter("read", lambda reading: reading["crawl_time"] <= F.col("added_at"))
+    return additions.join(known, "track_id", "left").select(
+        *additions.columns, F.try_element_at(until_then, F.lit(-1))["popularity"].alias("popularity_then"),
+        F.try_element_at("read", F.lit(-1))["popularity"].alias("popularity_now"))
+
+
+def track_popularity_when_added(spark: SparkSession, base: str) -> DataFrame:
+    """How popular each track was when a playlist added it, and how popular it is now."""
+    landed = L.Landed.read(spark, base)
+    added_at = F.col("added_at").try_cast("timestamp_ntz").alias("added_at")
+    additions = (L.landed_items(landed.docs, landed.pages).select("playlist_id", F.col("track.id").alias("track_id"), added_at)
+                  .where("track_id IS NOT NULL AND added_at IS NOT NULL").distinct())
+    readings = track_popularity_history(spark, base).select("track_id", "crawl_time", "crawl_id", F.col("max_popularity").alias("popularity"))
+    return popularity_at(additions, readings.where("crawl_time IS NOT NULL AND popularity IS NOT NULL"))
+
+
 def playlist_track_changes(spark: SparkSession, base: str) -> DataFrame:
     """Tracks added to or removed from each playlist between consecutive fetches of it."""
     landed = L.Landed.read(spark, base)

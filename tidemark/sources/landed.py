@@ -27,6 +27,8 @@ LISTING_PAGES = "listing_pages"
 PLAYLIST_DOCS = "playlist_docs"
 ITEM_PAGES = "item_pages"
 LANDED_TABLES = (LISTING_PAGES, PLAYLIST_DOCS, ITEM_PAGES)
+# Documents of playlists made by listeners: in the form of playlist documents, but never listed and without further pages.
+FAN_PLAYLIST_DOCS = "fan_playlist_docs"
 
 ENVELOPES = {
     LISTING_PAGES: T.StructType([
@@ -54,6 +56,8 @@ ENVELOPES = {
     ]),
 }
 
+ENVELOPES[FAN_PLAYLIST_DOCS] = ENVELOPES[PLAYLIST_DOCS]
+
 ARTIST = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -119,6 +123,7 @@ BODY_SCHEMAS = {
     LISTING_PAGES: LISTING_BODY,
     PLAYLIST_DOCS: PLAYLIST_BODY,
     ITEM_PAGES: ITEM_PAGE_BODY,
+    FAN_PLAYLIST_DOCS: PLAYLIST_BODY,
 }
 
 # The columns that name one request of a table.
@@ -126,6 +131,7 @@ REQUEST_KEYS = {
     LISTING_PAGES: ["crawl_id", "page_offset"],
     PLAYLIST_DOCS: ["crawl_id", "playlist_id"],
     ITEM_PAGES: ["crawl_id", "playlist_id", "page_offset"],
+    FAN_PLAYLIST_DOCS: ["crawl_id", "playlist_id"],
 }
 
 # Where a decoded body names the next page.
@@ -133,6 +139,7 @@ NEXT_FIELDS = {
     LISTING_PAGES: "doc.playlists.next",
     PLAYLIST_DOCS: "doc.tracks.next",
     ITEM_PAGES: "doc.next",
+    FAN_PLAYLIST_DOCS: "doc.tracks.next",
 }
 
 
