@@ -6,6 +6,9 @@ rounds), a cycle, a gap, a hub shared by every set, and a long path graph.
 
 import random
 
+import pytest
+
+from tidemark.operators import overlap
 from tidemark.operators.chains import reachable_offsets
 from tidemark.operators.components import component_labels
 from tidemark.operators.overlap import overlapping_pairs
@@ -44,7 +47,10 @@ def _pairs_brute(sets, k):
     return out
 
 
-def test_overlap_matches_all_pairs_with_a_hub_element(spark):
+@pytest.mark.parametrize("block", [overlap.BLOCK_SETS, 7])
+def test_overlap_matches_all_pairs_with_a_hub_element(spark, monkeypatch, block):
+    # With blocks of seven sets, the hub's sets are joined in pairs of blocks.
+    monkeypatch.setattr(overlap, "BLOCK_SETS", block)
     rnd = random.Random(7)
     sets = {}
     for i in range(60):
