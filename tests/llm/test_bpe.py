@@ -29,7 +29,8 @@ def test_joined_pieces_equal_the_whole(definition):
         size = rnd.randint(len(text) // 30 + 1, len(text) + 1)
         pieces = [vocabulary.encode_piece(text[at:at + size]) for at in range(0, len(text), size)]
         got = vocabulary.join_all(pieces) & ~bpe.STARTS_WORD
-        assert got.tolist() == vocabulary.tokenizer.encode(text, add_special_tokens=False).ids, (text, size)
+        whole = vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
+        assert got.tolist() == whole == vocabulary.fast.encode(text, allowed_special="all"), (text, size)
 
 
 def test_documents_survive_the_round_trip(spark, definition):

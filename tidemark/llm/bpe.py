@@ -21,21 +21,23 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.token_counts import SPLIT
+
 #: Set on the first token of each word, in pieces that are still to be joined.
 STARTS_WORD = np.uint32(1 << 31)
 #: Tokens in a row that must be equal for two encodings to agree: more than a short form or a character can have.
 AGREEING = 5
-#: Characters that are encoded or decoded at a time; the tokenizer needs many times the memory of its texts.
-BATCH_CHARS = 500_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -46,18 +48,27 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Vocabulary:
-    """A byte-level tokenizer with the bytes of each of its tokens."""
+    """A byte-level tokenizer with the bytes of each of its tokens.
+
+    ``fast`` is the same vocabulary as ranks. It gives the same ids in about a
+    third of the time, but does not tell where words start.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         letters, added = _byte_letters(), self.tokenizer.get_added_tokens_decoder()
-        self.bytes = [b""] * (1 + max([*self.tokenizer.get_vocab().values(), *added]))
-        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
-            self.bytes[number] = bytes(letters[letter] for letter in token)
-        for number, token in added.items():
-            self.bytes[number] = token.content.encode()
+        vocab = self.tokenizer.get_vocab(with_added_tokens=False)
+        pairs = json.loads(definition)["model"]["merges"]
+        merged = [vocab["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in pairs]
+        if merged != sorted(merged):
+            raise ValueError("the ids of merged tokens must rise in the order of their merges")
+        ranks = {bytes(letters[letter] for letter in token): number for token, number in vocab.items()}
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                                      special_tokens={token.content: number for number, token in added.items()})
+        known = {number: token for token, number in ranks.items()} | {number: token.content.encode() for number, token in added.items()}
+        self.bytes = [known.get(number, b"") for number in range(max(known) + 1)]
         self.sizes = np.array([len(b) for b in self.bytes])
         #: So near to its end, a text's words may differ from those of a longer text.
         self.margin = 4 + max([0, *(len(token.content.encode()) for token in added.values())])
@@ -124,19 +135,6 @@ def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-def _in_portions(items: list, sizes: Iterable[int]) -> Iterator[list]:
-    """Cut ``items`` into lists of about ``BATCH_CHARS`` in all."""
-    portion, held = [], 0
-    for item, size in zip(items, sizes):
-        portion.append(item)
-        held += size
-        if held >= BATCH_CHARS:
-            yield portion
-            portion, held = [], 0
-    if portion:
-        yield portion
-
-
 def _as_binary(tokens: Iterable) -> pa.Array:
     return pa.array([np.asarray(t, "<u4").tobytes() for t in tokens], pa.binary())
 
@@ -162,12 +160,9 @@ def encode_texts(docs: DataFrame, definition: str, piece_chars: int = 1 << 15) -
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts, done = batch.column("text").to_pylist(), 0
-        for portion in _in_portions(texts, map(len, texts)):
-            found = vocabulary(sent.value).tokenizer.encode_batch_fast(portion, add_special_tokens=False)
-            ids = batch.column("doc_id").slice(done, len(portion))
-            yield pa.record_batch([ids, _as_binary(e.ids for e in found)], names=["doc_id", "tokens"])
-            done += len(portion)
+        known = vocabulary(sent.value).fast
+        tokens = (known.encode_to_numpy(text, allowed_special="all", disallowed_special=()) for text in batch.column("text").to_pylist())
+        yield pa.record_batch([batch.column("doc_id"), _as_binary(tokens)], names=["doc_id", "tokens"])
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for i, text in enumerate(batch.column("text").to_pylist()):
@@ -211,10 +206,8 @@ def decode_tokens(encoded: DataFrame, definition: str) -> DataFrame:
     kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, done = [np.frombuffer(t, "<u4") for t in batch.column("tokens").to_pylist()], 0
-        for portion in _in_portions(tokens, map(len, tokens)):
-            texts = vocabulary(sent.value).tokenizer.decode_batch([t.tolist() for t in portion], skip_special_tokens=False)
-            yield batch.slice(done, len(portion)).append_column("text", pa.array(texts, pa.string()))
-            done += len(portion)
+        known = vocabulary(sent.value).fast
+        texts = [known.decode(np.frombuffer(tokens, "<u4").tolist()) for tokens in batch.column("tokens").to_pylist()]
+        yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select("doc_id", "tokens").mapInArrow(_per_batch(decode), f"doc_id {kind}, tokens binary, text string")
