@@ -34,6 +34,8 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.token_counts import SPLIT
 
+#: Texts that a task holds at a time beside their tokens.
+HELD_ROWS = 256
 #: Set on the first token of each word, in pieces that are still to be joined.
 STARTS_WORD = np.uint32(1 << 31)
 #: Tokens in a row that must be equal for two encodings to agree: more than a short form or a character can have.
@@ -55,23 +57,27 @@ class Vocabulary:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        letters, added = _byte_letters(), self.tokenizer.get_added_tokens_decoder()
-        vocab = self.tokenizer.get_vocab(with_added_tokens=False)
-        pairs = json.loads(definition)["model"]["merges"]
-        merged = [vocab["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in pairs]
+        self.definition, parsed, letters = definition, json.loads(definition), _byte_letters()
+        vocab, added = parsed["model"]["vocab"], {token["id"]: token["content"] for token in parsed["added_tokens"]}
+        merged = [vocab["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in parsed["model"]["merges"]]
         if merged != sorted(merged):
             raise ValueError("the ids of merged tokens must rise in the order of their merges")
         ranks = {bytes(letters[letter] for letter in token): number for token, number in vocab.items()}
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
-                                      special_tokens={token.content: number for number, token in added.items()})
-        known = {number: token for token, number in ranks.items()} | {number: token.content.encode() for number, token in added.items()}
+                                      special_tokens={content: number for number, content in added.items()})
+        known = {number: token for token, number in ranks.items()} | {number: content.encode() for number, content in added.items()}
         self.bytes = [known.get(number, b"") for number in range(max(known) + 1)]
         self.sizes = np.array([len(b) for b in self.bytes])
         #: So near to its end, a text's words may differ from those of a longer text.
-        self.margin = 4 + max([0, *(len(token.content.encode()) for token in added.values())])
+        self.margin = 4 + max([0, *(len(content.encode()) for content in added.values())])
+
+    @functools.cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, built where pieces are encoded or joined."""
+        found = Tokenizer.from_str(self.definition)
+        found.no_truncation()
+        found.no_padding()
+        return found
 
     def encode_piece(self, text: str) -> np.ndarray:
         """Token ids of ``text``, the first of each word marked."""
@@ -142,7 +148,8 @@ def _as_binary(tokens: Iterable) -> pa.Array:
 def _per_batch(work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from work(batch)
+            for at in range(0, batch.num_rows, HELD_ROWS):
+                yield from work(batch.slice(at, HELD_ROWS))
     return run
 
 
