@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import playlists, validity
+from tidemark.plans import crawls, playlists, validity
 from tidemark.session import work_dir
 from tidemark.sources import csv_sink
 from tidemark.sources import landed as src
@@ -80,6 +80,30 @@ def test_tables_of_small_crawls(spark, scratch):
     }
 
 
+def test_current_views_of_small_crawls(spark, scratch):
+    def at(day):
+        return AT + dt.timedelta(days=day)
+
+    # Crawl 2 is the newest accepted one of category c, crawl 3 has a failed response, and crawl 4 is older than all.
+    pages = [(1, "c", 0, 200, at(1), listing("p", "q")), (2, "c", 0, 200, at(2), listing("p")), (3, "c", 0, 200, at(3), listing("p", "q")),
+             (4, "d", 0, 200, at(0), listing("r"))]
+    docs = [(1, "p", 200, at(1), document("p", [track("t1", ["a"]), track("t2", ["a"])])), (1, "q", 200, at(1), document("q", [track("t3", [])])),
+            (2, "p", 200, at(2), document("p", [None, track("t1", ["a"], 9)])), (3, "p", 200, at(3), document("p", [track("t9", ["a"])])),
+            (3, "q", 500, at(3), '{"error": {"status": 500}}'), (4, "r", 200, at(0), document("r", [track("t2", ["a"], 1)]))]
+    for name, rows in ((src.LISTING_PAGES, pages), (src.PLAYLIST_DOCS, docs), (src.ITEM_PAGES, [])):
+        spark.createDataFrame(rows, src.ENVELOPES[name]).write.parquet(f"{scratch}/{name}.parquet")
+
+    def rows(job):
+        return Counter(map(tuple, job(spark, scratch).collect()))
+
+    assert rows(crawls.current_playlist_tracks) == Counter([
+        ("p", 2, 0, "2024", None), ("p", 2, 1, "2024", "t1"), ("q", 1, 0, "2024", "t3"), ("r", 4, 0, "2024", "t2")])
+    assert rows(crawls.current_tracks) == Counter([
+        ("t1", 2, "single", "T1", 9, "u:t1"), ("t2", 1, "single", "T2", 5, "u:t2"), ("t3", 1, "single", "T3", 5, "u:t3")])
+    assert rows(crawls.current_category_playlists) == Counter([
+        ("c", 2, "p", "n-p", "s", "onetwo", 3), ("d", 4, "r", "n-r", "s", "onetwo", 3)])
+
+
 def test_tables_are_replaced_together(spark, scratch):
     def tables(n, broken=False):
         rows = spark.range(n)
