@@ -40,6 +40,17 @@ def read_documents(spark: SparkSession, base: str) -> DataFrame:
     return read_input(spark, base, "documents")
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for helper columns, each with underscores added until ``df`` has no such column."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        free.append(name)
+    return free
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows in the shared checkpoint folder.
 

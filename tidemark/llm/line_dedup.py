@@ -4,8 +4,9 @@ A line is the set of its words, ordered by how rare they are in the corpus. If
 two sets have a Jaccard similarity of at least t, their first few words (the
 prefix) share one, so lines only meet at the words of their prefixes, which are
 rare. What meets is filtered by length, by the positions of the shared word and
-by a parity bitmap, a lower bound for the number of words that differ. Words of
-the lines that pass are fetched and the similarity is verified. (Xiao et al.,
+by a parity bitmap, a lower bound for the number of words that differ. Lines
+that pass together form a group, which counts once however many words they
+share; its lines' words are fetched and the similarity is verified. (Xiao et al.,
 "Efficient similarity joins for near duplicate detection", 2008; the bitmap
 filter is from Sandes et al., 2020.)
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import meet_in_blocks, settle, whole_groups
+from tidemark.llm.documents import free_names, meet_in_blocks, settle, whole_groups
 from tidemark.llm.text_bytes import FOLDED, Sums, mix, slices, word_bounds
 
 #: Word counts are kept for hashed buckets; a shared bucket only makes a word look more common.
@@ -40,30 +41,33 @@ class Lines:
     def __init__(self, offsets: np.ndarray, data: np.ndarray, common: np.ndarray):
         start, end, row = word_bounds(data, offsets)
         word = Sums(data, FOLDED).between(start, end)
-        breaks = np.concatenate([[0], np.cumsum(data == 10)])
-        line = breaks[start] + row  # grows by one at each line end and each text
+        ends = np.flatnonzero(data == 10)
+        before = np.cumsum(np.bincount(np.searchsorted(start, ends), minlength=len(start) + 1))[:len(start)]  # line ends before a word
+        line = before + row  # grows by one at each line end and each text
+        begins = np.diff(line, prepend=-1) > 0
         number = common[word >> np.uint64(64 - RARITY_BITS)] << np.uint64(HASH_BITS) | word >> np.uint64(64 - HASH_BITS)
         shift = np.uint64(HASH_BITS + 8)
-        ids, dense = np.unique(line, return_inverse=True) if len(line) else (line, line)
-        keyed = np.sort(dense.astype(np.uint64) << shift | number)
+        keyed = np.sort((np.cumsum(begins) - 1).astype(np.uint64) << shift | number)
         keyed = keyed[np.concatenate([[True], keyed[1:] != keyed[:-1]])] if len(keyed) else keyed
         line = (keyed >> shift).astype(np.int64)
-        size = np.bincount(line, minlength=len(ids))
+        size = np.bincount(line, minlength=np.count_nonzero(begins))
         self.words, self.line, self.size = keyed & np.uint64((1 << HASH_BITS + 8) - 1), line, size
         self.first = np.cumsum(size) - size
-        begins = np.concatenate([[True], dense[1:] != dense[:-1]]) if len(dense) else np.empty(0, bool)
         self.row = row[begins]
-        self.number = breaks[start[begins]] - breaks[offsets[self.row]]
-        mixed = mix(self.words)
-        if len(self.size):
-            # A single word's number is too short to tell all such lines apart; its whole hash is not.
-            self.set = np.where(size == 1, word[begins], mix(np.add.reduceat(mixed, self.first))).view(np.int64)
-            place = mixed % np.uint64(BITMAP)
-            flag = np.uint64(1) << (place & np.uint64(63))
-            low = place < 64
-            self.bits = [np.bitwise_xor.reduceat(np.where(part, flag, np.uint64(0)), self.first) for part in (low, ~low)]
-        else:
-            self.set, self.bits = np.empty(0, np.int64), [np.empty(0, np.uint64)] * 2
+        self.number = before[begins] - np.searchsorted(ends, offsets[self.row])
+        self.mixed = mix(self.words)
+        # A single word's number is too short to tell all such lines apart; its whole hash is not.
+        self.set = (np.where(size == 1, word[begins], mix(np.add.reduceat(self.mixed, self.first))).view(np.int64)
+                    if len(size) else np.empty(0, np.int64))
+
+    def bitmaps(self) -> list[np.ndarray]:
+        """The parity bitmap of every set: its first 64 bits and the others."""
+        if not len(self.size):
+            return [np.empty(0, np.uint64)] * 2
+        place = self.mixed % np.uint64(BITMAP)
+        flag = np.uint64(1) << (place & np.uint64(63))
+        low = place < 64
+        return [np.bitwise_xor.reduceat(np.where(part, flag, np.uint64(0)), self.first) for part in (low, ~low)]
 
     def prefix(self, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index in ``words``, line and position of every prefix word.
@@ -93,17 +97,29 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     return np.minimum(255, 6 * np.log2(out + 1)).astype(np.uint64)
 
 
-def sets_that_meet(words, sets, bits, sizes, similarity: float) -> np.ndarray:
-    """Indices of rows that pass the filters with another set of their word; each set counts once.
+def _roots(root: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The last row that each row of ``at`` leads to; ``root`` then points there at once."""
+    up = root[at]
+    while not np.array_equal(further := root[up], up):
+        up = further
+    root[at] = up
+    return up
+
 
-    ``sizes`` packs a set's size, the word's position and more of the bitmap.
+def sets_that_meet(words, sets, bits, sizes, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of rows that pass the filters with another set of their word, and a number for each one's group.
+
+    A group holds the sets of one word that are tied by pairs which pass. Its
+    number depends on its sets alone, so sets that meet again at another word
+    form the same group. ``sizes`` packs a set's size, the word's position and
+    more of the bitmap. Each set of a word counts once.
     """
     order = np.lexsort((sets, sizes, words))
     fresh = np.concatenate([[True], (words[order[1:]] != words[order[:-1]]) | (sets[order[1:]] != sets[order[:-1]])])
     order = order[fresh]
     words, sets, bits, sizes = words[order], sets[order], bits[order], sizes[order]
     size, at, more = sizes >> 40, sizes >> 24 & 0xFFFF, sizes & 0xFFFFFF
-    flagged = np.zeros(len(order), bool)
+    flagged, root = np.zeros(len(order), bool), np.arange(len(order))
     left, apart = np.arange(len(order)), 1
     while True:
         left = left[:np.searchsorted(left, len(order) - apart)]
@@ -112,13 +128,22 @@ def sets_that_meet(words, sets, bits, sizes, similarity: float) -> np.ndarray:
         going = (words[left] == words[right]) & (size[left] >= similarity * size[right] - 1e-9)
         left, right = left[going], right[going]
         if not len(left):
-            return order[flagged]
+            break
         both = size[left] + size[right]
         needed = np.ceil(similarity / (1 + similarity) * both - 1e-9)
         differ = np.bitwise_count((bits[left] ^ bits[right]).view(np.uint64)).astype(np.int64) + np.bitwise_count(more[left] ^ more[right])
         good = (differ <= both - 2 * needed) & (np.minimum(size[left] - at[left], size[right] - at[right]) >= needed)
-        flagged[left[good]] = flagged[right[good]] = True
+        a, b = left[good], right[good]
+        flagged[a] = flagged[b] = True
+        while len(a):
+            a, b = _roots(root, a), _roots(root, b)
+            a, b = a[a != b], b[a != b]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         apart += 1
+    found = np.flatnonzero(flagged)
+    total = np.zeros(len(order), np.uint64)
+    np.add.at(total, _roots(root, found), mix(sets[found].view(np.uint64)))
+    return order[found], total[root[found]].view(np.int64)
 
 
 def later_matches(sets: list[np.ndarray], similarity: float) -> list[int]:
@@ -154,8 +179,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_rows:
     document one copy of the text counts as the earlier one, so all of them keep
     the same lines. Added columns replace any of the same name.
     """
-    tagged = docs.drop("n_lines", "n_removed").withColumn("_tag", F.xxhash64(text_col, id_col))
-    texts = tagged.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col("_tag").alias("tag"))
+    own_tag, other_id, other_tag, cut = free_names(docs, "_tag", "_id", "_tag2", "_gone")
+    tagged = docs.drop("n_lines", "n_removed").withColumn(own_tag, F.xxhash64(text_col, id_col))
+    texts = tagged.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(own_tag).alias("tag"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     common = docs.sparkSession.sparkContext.broadcast(word_rarity(texts))
 
@@ -178,23 +204,23 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_rows:
                 once = np.zeros(len(lines.set), bool)
                 once[np.unique(lines.set, return_index=True)[1]] = True
                 word, line, at = word[once[line]], line[once[line]], at[once[line]]
-                sizes = lines.size[line] << 40 | np.minimum(at, 0xFFFF) << 24 | lines.bits[1][line].astype(np.int64)
+                bits, more = lines.bitmaps()
+                sizes = lines.size[line] << 40 | np.minimum(at, 0xFFFF) << 24 | more[line].astype(np.int64)
                 yield pa.record_batch([pa.array(lines.words[word].view(np.int64)), pa.array(lines.set[line]),
-                                       pa.array(lines.bits[0][line].view(np.int64)), pa.array(sizes)], names=["word", "set", "bits", "sizes"])
+                                       pa.array(bits[line].view(np.int64)), pa.array(sizes)], names=["word", "set", "bits", "sizes"])
 
     def meet(batches):
         for group in whole_groups(batches, "word"):
-            found = sets_that_meet(*(group.column(name).to_numpy() for name in ("word", "set", "bits", "sizes")), similarity)
-            yield pa.record_batch([group.column(name).combine_chunks().take(pa.array(found)) for name in ("word", "set")],
-                                  names=["word", "set"])
+            found, tied = sets_that_meet(*(group.column(name).to_numpy() for name in ("word", "set", "bits", "sizes")), similarity)
+            yield pa.record_batch([pa.array(tied), group.column("set").combine_chunks().take(pa.array(found))], names=["tied", "set"])
 
     lines = settle(texts.mapInArrow(index, f"set long, doc_id {id_type}, tag long, line long"))
     place = F.struct("doc_id", "tag", "line")
     firsts = lines.groupBy("set").agg(F.min(place).alias("first"))
     near = settle(texts.select("text").mapInArrow(post, "word long, set long, bits long, sizes long")
-                       .repartition("word").sortWithinPartitions("word").mapInArrow(meet, "word long, set long"))
+                       .repartition("word").sortWithinPartitions("word").mapInArrow(meet, "tied long, set long").distinct())
     # Where the words of sets that may match are to be fetched: from the first line with each set.
-    wanted = (meet_in_blocks(near, "word", "set", block_rows).join(firsts, "set").select("meet", "set", "first.*")
+    wanted = (meet_in_blocks(near, "tied", "set", block_rows).join(firsts, "set").select("meet", "set", "first.*")
               .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag2"))
               .agg(F.collect_set(F.struct("line", "meet")).alias("wanted")))
     same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag2"))
@@ -239,16 +265,16 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_rows:
                     .mapInArrow(verify, "set long").distinct().withColumn("matched", F.lit(True)))
     gone = (lines.join(firsts, "set").join(matched, "set", "left")
                  .where(F.col("matched") | (place != F.col("first")))
-                 .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag2"))
-                 .agg(F.collect_set("line").alias("_gone")))
+                 .groupBy(F.col("doc_id").alias(other_id), F.col("tag").alias(other_tag))
+                 .agg(F.collect_set("line").alias(cut)))
     parts = F.split(F.col(text_col), "\n", -1)
-    gone_or_none = F.coalesce("_gone", F.array().cast("array<bigint>"))
+    gone_or_none = F.coalesce(cut, F.array().cast("array<bigint>"))
     left = F.filter(F.transform(parts, lambda x, i: F.struct(x.alias("x"), i.cast("long").alias("i"))),
                     lambda x: ~F.array_contains(gone_or_none, x["i"]))
-    same_row = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_tag") == F.col("_tag2"))
+    same_row = F.col(id_col).eqNullSafe(F.col(other_id)) & (F.col(own_tag) == F.col(other_tag))
     return (tagged.join(gone, same_row, "left")
                   .withColumn("n_lines", F.coalesce(F.size(parts), F.lit(0)).cast("long"))
                   .withColumn("n_removed", F.size(gone_or_none).cast("long"))
                   .withColumn(text_col, F.when(F.col("n_removed") > 0, F.array_join(F.transform(left, lambda x: x["x"]), "\n"))
                               .otherwise(F.col(text_col)))
-                  .drop("_id", "_tag", "_tag2", "_gone"))
+                  .drop(other_id, own_tag, other_tag, cut))
