@@ -16,12 +16,12 @@ from tidemark.llm import repeats, simhash
 from tidemark.llm.decontaminate import fewest_edits, find_leaks
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.licences import scan_licences
-from tidemark.llm.line_dedup import remove_repeated_lines
+from tidemark.llm.line_dedup import remove_repeated_lines, sets_that_meet
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.quality import score_quality
 from tidemark.llm.repeats import kept_sha256, repeated_spans
 from tidemark.llm.token_counts import count_tokens
-from tidemark.llm.url_rules import judge_urls, rule_table
+from tidemark.llm.url_rules import build_cascade, judge_urls, rule_table
 
 SCHEMA = "doc_id long, text string, source string, tag string, n_lines string, name string"
 
@@ -133,6 +133,25 @@ def test_line_dedup_of_short_lines(spark):
     assert {r.doc_id: r.text for r in got} == {0: texts[0], 1: "\n---\nred green blue", 2: "red green\nLes uns"}
 
 
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(0, "a b\nc", 7, "x", "y", None), (1, "b a", 8, "z", None, "u")],
+                                 "doc_id long, text string, _id long, _tag string, _TAG2 string, _gone string")
+    got = remove_repeated_lines(docs)
+    assert got.columns == [*docs.columns, "n_lines", "n_removed"]
+    assert sorted(map(tuple, got.collect())) == [(0, "a b\nc", 7, "x", "y", None, 2, 0), (1, "", 8, "z", None, "u", 1, 1)]
+
+
+def test_lines_that_share_many_words_form_one_group():
+    # Two words, each held by sets 1, 2 (alike), 3, 4 (alike) and 5 (far larger than the others).
+    sets = np.array([1, 2, 3, 4, 5] * 2)
+    words, sizes = np.repeat([7, 9], 5), np.array([10, 10, 20, 20, 90] * 2) << 40
+    found, tied = sets_that_meet(words, sets, np.zeros(10, np.int64), sizes, 0.8)
+    groups = defaultdict(list)
+    for s, t in zip(sets[found].tolist(), tied.tolist()):
+        groups[t].append(s)
+    assert sorted(map(sorted, groups.values())) == [[1, 1, 2, 2], [3, 3, 4, 4]]
+
+
 def test_copies_leave_no_fragments(spark):
     text = "Les.\n\n---\none two three four five six\n"
     docs = spark.createDataFrame([(0, text), (1, text), (2, "---"), (3, text + "é")], "doc_id long, text string")
@@ -194,6 +213,31 @@ def test_url_rules(spark):
     assert all(got[i] == ("org/", "allow") for i, _ in many)
 
 
+def test_url_rules_against_every_rule_tried(spark):
+    rng = random.Random(12)
+    host = lambda n: ".".join(rng.choice("abc") for _ in range(rng.randint(1, n)))
+    path = lambda n: "/" + "".join(rng.choice("x/y") for _ in range(rng.randint(0, n)))
+    rules = sorted({(host(2), path(3)): rng.choice(["allow", "block"]) for _ in range(60)}.items())
+    pages = [(i, host(4), path(6)) for i in range(3000)]
+    want = {}
+    for i, h, p in pages:
+        want[i] = max((len(rh + rp) for (rh, rp), _ in rules if ("." + h).endswith("." + rh) and p.startswith(rp)), default=0)
+    verdicts = {None: "allow"} | {rh + rp: v for (rh, rp), v in rules}
+    got = judge_urls(spark.createDataFrame([(i, f"http://{h}{p}?q") for i, h, p in pages] * 2, "page_id int, url string"),
+                     rule_table(spark, [(v, *key) for key, v in rules])).collect()
+    assert len(got) == 2 * len(pages)
+    assert all(len(r.rule or "") == want[r.page_id] and r.verdict == verdicts[r.rule] for r in got)
+    none = spark.createDataFrame([], "page_id int, url string")
+    assert judge_urls(none, rule_table(spark, [("block", "a", "/")])).count() == 0
+
+
+def test_filters_grow_with_the_rules_only(spark):
+    keys = spark.range(200_000).select(F.concat(F.lit("host/"), "id").alias("key"), (F.col("id") % 20_000 == 7).alias("listed"))
+    cascade = build_cascade(keys)
+    assert sum(len(words) * 64 for _, words in cascade.filters) <= 2_000
+    assert [i for i in range(200_000) if f"host/{i}" in cascade] == list(range(7, 200_000, 20_000))
+
+
 def test_token_counts(spark, docs, rows, nothing):
     from tidemark.llm.token_counts import encoder, read_ranks
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -218,6 +262,46 @@ def test_leaks(spark, docs):
     assert fewest_edits([1, 2, 3], [9, 1, 3, 9]) == (1, 3)
 
 
+def test_leaks_of_few_words_and_of_scripts_without_spaces(spark):
+    items = [(1, "Blue"), (2, "red green"), (3, "公园散步"), (4, "我们今天去公园散步"), (5, "..."), (6, "red green"), (7, "สวัสดี")]
+    texts = ["a blue, blue sky", "red\ngreen blues", "green red", "今天我们去公园散步吧", "我们今日去公园散步 blue", None, "", "xสวัสดีครับ", "公园 x散步"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for kind in ("int", "string"):
+        found = find_leaks(docs, spark.createDataFrame(items, "item_id int, text string").withColumn("item_id", F.col("item_id").cast(kind)))
+        got = {(r.doc_id, int(r.item_id)): (r.last_word, r.edits) for r in found.collect()}
+        # One of nine characters may differ.
+        assert got == {(0, 1): (1, 0), (1, 2): (1, 0), (1, 6): (1, 0), (3, 3): (8, 0), (4, 3): (8, 0), (4, 4): (8, 1), (4, 1): (9, 0),
+                       (7, 7): (6, 0)}
+    assert find_leaks(docs, spark.createDataFrame([], "item_id int, text string")).count() == 0
+    assert find_leaks(docs.limit(0), spark.createDataFrame(items, "item_id int, text string")).count() == 0
+
+
+def plain_edits(item, words):
+    """Least edit distance of ``item`` to any run of ``words``, by the full table."""
+    row = [0] * (len(words) + 1)
+    for i, a in enumerate(item, 1):
+        last, row = row, [i]
+        for j, b in enumerate(words, 1):
+            row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (a != b)))
+    return min(row)
+
+
+def test_leaks_against_every_pair_compared(spark):
+    rng = random.Random(13)
+    items = [sentence(rng, rng.randint(1, 40)).split() for _ in range(60)]
+    texts = []
+    for i in range(240):
+        words = list(items[i % 60])
+        for _ in range(rng.randint(0, len(words) // 4 + 1)):
+            at = rng.randrange(len(words) + 1)
+            words[at:at + rng.randint(0, 1)] = rng.choice([[], ["edited"]])
+        texts.append(sentence(rng, 15).split() + words + sentence(rng, 15).split())
+    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if plain_edits(item, t) <= 0.2 * len(item) + 1e-9}
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(table(texts, "doc_id"), table(items, "item_id"), block_items=25).collect()}
+    assert got <= want and len(got) >= 0.97 * len(want) and len(want) > 100
+
+
 def test_mix(docs, rows, nothing, spark):
     rng = random.Random(2)
     many = spark.createDataFrame([(i, sentence(rng, rng.randint(1, 60)), "abcd"[min(3, i % 7)]) for i in range(800)],

@@ -12,6 +12,9 @@ distance.
 Windows that can't hold an item are passed over first: an item with few edits
 keeps a known number of its word pairs and triples, so a window with fewer of
 them can't be within the distance.
+
+An item of a few words allows no edits and is looked up as it is, by the hash of
+its words. Scripts without spaces have a word for each character.
 """
 
 from __future__ import annotations
@@ -28,21 +31,29 @@ from tidemark.llm.text_bytes import FOLDED, Sums, mix, slices, word_bounds
 
 #: Independent walks, and embedding places that make up one key.
 WALKS, PLACES = 24, 2
-#: Items shorter than this don't count as leaks.
+#: Items with fewer words are looked up as they are.
 LEAST_WORDS = 5
+#: First and last character of scripts written without spaces: Thai and Lao, Burmese, Khmer, kana, Han and its extensions.
+UNSPACED = [("\u0e01", "\u0eff"), ("\u1000", "\u109f"), ("\u1780", "\u17ff"), ("\u3041", "\u30ff"), ("\u3400", "\u9fff"),
+            ("\U00020000", "\U0003ffff")]
 #: Word runs looked for in windows, and the size of the table that knows them.
 RUNS = (2, 3)
 RUN_BITS = 21
 GAP = np.uint64(0)
 
 
-def _runs(words: np.ndarray, size: int) -> np.ndarray:
-    """A number below 2^21 for each run of ``size`` words."""
+def _joined(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
     n = max(0, len(words) - size + 1)
     joined = np.full(n, size, np.uint64)
     for i in range(size):
         joined = joined * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n]
-    return (mix(joined) >> np.uint64(64 - RUN_BITS)).astype(np.int64)
+    return mix(joined)
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A number below 2^21 for each run of ``size`` words."""
+    return (_joined(words, size) >> np.uint64(64 - RUN_BITS)).astype(np.int64)
 
 
 @functools.lru_cache(maxsize=64)
@@ -97,28 +108,60 @@ def fewest_edits(item: list[int], words: list[int]) -> tuple[int, int]:
     return best
 
 
+def split_unspaced(data: np.ndarray, start: np.ndarray, end: np.ndarray, row: np.ndarray):
+    """The same words, with each character of a script without spaces as a word of its own."""
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return start, end, row
+    wide = data[lead] >= 0xF0
+    # The bytes of a character as one number; UTF-8 keeps the order of code points.
+    code = np.zeros(len(lead), np.int64)
+    for i in range(4):
+        code = code << 8 | np.where(wide | (i < 3), data[np.minimum(lead + i, len(data) - 1)], 0)
+    alone = np.zeros(len(lead), bool)
+    for span in UNSPACED:
+        low, high = (int.from_bytes(c.encode().ljust(4, b"\0")) for c in span)
+        alone |= (code >= low) & (code <= high)
+    after = (lead + 3 + wide)[alone]
+    begin = np.unique(np.concatenate([start, lead[alone], after]))
+    word = np.searchsorted(start, begin, "right") - 1
+    inside = begin < end[word]
+    begin, word = begin[inside], word[inside]
+    return begin, np.minimum(np.append(begin[1:], len(data)), end[word]), row[word]
+
+
 def words_of(column: pa.Array):
     """``first row, row of each word, words as numbers`` for slices of a text column."""
     for first, offsets, data in slices(column):
-        start, end, row = word_bounds(data, offsets)
+        start, end, row = split_unspaced(data, *word_bounds(data, offsets))
         yield first, row, Sums(data, FOLDED).between(start, end)
 
 
 class ItemIndex:
     """Keys, word pairs and sizes of a block of benchmark items."""
 
-    def __init__(self, ids: list, texts: list[str | None], similarity: float):
-        self.ids, self.items = [], []
-        for first, row, words in words_of(pa.array(texts, pa.string())):
-            for r in np.unique(row):
-                if (row == r).sum() >= LEAST_WORDS:
-                    self.ids.append(ids[first + r])
-                    self.items.append(words[row == r])
+    def __init__(self, ids: pa.Array, texts: pa.Array, similarity: float):
+        at, self.items = [], []
+        for first, row, words in words_of(texts):
+            held, begin = np.unique(row, return_index=True)
+            at += (first + held).tolist()
+            self.items += np.split(words, begin[1:]) if len(held) else []
+        # Items of a few words come last, by size.
+        order = sorted(range(len(at)), key=lambda i: LEAST_WORDS - min(len(self.items[i]), LEAST_WORDS))
+        self.ids, self.items = ids.take(pa.array([at[i] for i in order], pa.int64())), [self.items[i] for i in order]
+        long = sum(len(w) >= LEAST_WORDS for w in self.items)
+        self.short = []
+        for size in range(1, LEAST_WORDS):
+            members = np.array([m for m in range(long, len(self.items)) if len(self.items[m]) == size], np.int64)
+            if len(members):
+                keys = np.concatenate([_joined(self.items[m], size) for m in members])
+                by_key = np.argsort(keys, kind="stable")
+                self.short.append((size, keys[by_key], members[by_key], np.stack([self.items[m] for m in members[by_key]])))
         self.edits = [math.floor((1 - similarity) * len(w) + 1e-9) for w in self.items]
         # One bit for each size class whose items hold the run.
         self.known = np.zeros((len(RUNS), 1 << RUN_BITS), np.uint64)
         self.classes = []
-        sizes = np.array([len(w) for w in self.items])
+        sizes = np.array([len(w) for w in self.items[:long]])
         kinds = np.floor(np.log(sizes) / np.log(1.2)).astype(int) if len(sizes) else sizes
         for kind in np.unique(kinds):
             members = np.flatnonzero(kinds == kind)
@@ -169,8 +212,26 @@ class ItemIndex:
                 for m, at in np.unique(np.concatenate(shared, axis=1), axis=1).T.tolist():
                     yield int(row[at]), m, at
 
+    def exact(self, row: np.ndarray, words: np.ndarray):
+        """``row, item number, last word`` of each item of a few words, where it first stands in a text."""
+        for size, keys, members, items in self.short:
+            runs = _joined(words, size)
+            low = np.searchsorted(keys, runs)
+            many = np.searchsorted(keys, runs, "right") - low
+            start = np.repeat(np.arange(len(runs)), many)
+            place = np.arange(len(start)) - np.repeat(np.cumsum(many) - many, many) + low[start]
+            same = row[start] == row[start + size - 1]
+            for i in range(size):
+                same &= words[start + i] == items[place, i]
+            start, place = start[same], place[same]
+            _, first = np.unique(np.stack([row[start], place]), axis=1, return_index=True)
+            for at, m in zip(start[first].tolist(), members[place[first]].tolist()):
+                yield int(row[at]), m, int(at + size - 1 - np.searchsorted(row, row[at]))
+
     def leaks(self, row: np.ndarray, words: np.ndarray):
         """``row, item number, last word, edits`` of each item verified in a text, its best place only."""
+        for r, m, last in self.exact(row, words):
+            yield r, m, last, 0
         places: dict[tuple[int, int], set[int]] = {}
         for r, m, start in self.hits(row, words):
             places.setdefault((r, m), set()).add(start)
@@ -198,9 +259,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
 
     An item is found where some run of the document's words turns into the
     item's words with at most ``(1 - similarity)`` edits per word. Words are
-    runs of letters and digits with A-Z lower-cased. ``last_word`` is where the
-    best such run ends, counted from 0. Items with fewer than five words and
-    null or empty texts match nothing. Repeated rows are reported alike. The
+    runs of letters and digits with A-Z lower-cased; in scripts without spaces
+    each character is a word. ``last_word`` is where the best such run ends,
+    counted from 0. Items of fewer than five words must stand there unchanged.
+    Texts without words match nothing. Repeated rows are reported alike, and an
+    empty table on either side gives an empty result. Ids may have any type. The
     benchmark is searched in blocks of about ``block_items``, each sent to all
     tasks; the documents are never shuffled.
     """
@@ -211,9 +274,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     blocks = max(1, -(-items.count() // block_items))
     found = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
         index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], similarity))
+            ItemIndex(rows.column("item_id").combine_chunks(), rows.column("text").combine_chunks(), similarity))
 
         def search(batches, index=index):
             for batch in batches:
@@ -221,12 +284,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
                 for first, row, words in words_of(batch.column("text")):
                     for r, m, end, cost in index.value.leaks(row, words):
                         docs_at.append(first + r)
-                        items_at.append(index.value.ids[m])
+                        items_at.append(m)
                         last.append(end)
                         edits.append(cost)
-                yield pa.record_batch([batch.column("doc_id").take(pa.array(docs_at, pa.int64())), pa.array(items_at, pa.int64())
-                                       if item_type == "bigint" else pa.array(items_at), pa.array(last, pa.int64()),
-                                       pa.array(edits, pa.int64())], names=["doc_id", "item_id", "last_word", "edits"])
+                docs_at, items_at, last, edits = (pa.array(x, pa.int64()) for x in (docs_at, items_at, last, edits))
+                yield pa.record_batch([batch.column("doc_id").take(docs_at), index.value.ids.take(items_at), last, edits],
+                                      names=["doc_id", "item_id", "last_word", "edits"])
 
         found.append(texts.mapInArrow(search, schema))
     out = found[0]

@@ -5,13 +5,16 @@ parent domains, each with the path prefixes of the lengths that rules have.
 Over all those keys of a corpus a cascade is exact: the first filter holds the
 listed keys, the second the keys that the first one wrongly lets through, the
 third the listed keys that the second lets through, and so on until nothing is
-wrong. Each level is a few bits per key, so the whole cascade is far smaller
-than the list and is sent to every task; pages are judged in one pass without
-a join. (The scheme is that of CRLite, Larisch et al., 2017.)
+wrong. The first filter takes more bits per listed key the more unlisted keys
+there are, so about as many of these pass it as are listed. All levels together
+stay in proportion to the rules, however large the corpus, and are sent to every
+task; pages are judged in one pass without a join. (The scheme is that of CRLite, Larisch et al., 2017.)
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -22,26 +25,29 @@ from tidemark.llm.documents import settle
 
 HASHES = 4
 BITS_PER_KEY = 8
-#: Largest filter that is sent to tasks; 2 GiB of bits would hold some two billion listed keys.
+#: Largest filter that is sent to tasks: 256 MiB, enough for some 40 million rules that occur among a trillion keys.
 MOST_BITS = 1 << 31
 
 
-def bit_positions(key: str, level: int, bits: int) -> list[int]:
+def bit_positions(key: str, level: int, bits: int, hashes: int) -> list[int]:
     """Where ``key`` sets its bits in the filter of ``level``; each level hashes anew."""
     h = xxhash.xxh3_128_intdigest(key.encode(), seed=level)
     step, at = (h >> 64) | 1, h & 0xFFFFFFFFFFFFFFFF
-    return [(at + i * step) % bits for i in range(HASHES)]
+    return [(at + i * step) % bits for i in range(hashes)]
 
 
 class Cascade:
-    """Exact membership for the keys it was built over: alternating filters, listed keys first."""
+    """Exact membership for the keys it was built over: alternating filters, listed keys first.
+
+    A filter is its number of hashes and its bits.
+    """
 
-    def __init__(self, filters: list[np.ndarray]):
+    def __init__(self, filters: list[tuple[int, np.ndarray]]):
         self.filters = filters
 
     def passes(self, key: str, level: int) -> bool:
-        words = self.filters[level]
-        return all(int(words[b >> 6]) >> (b & 63) & 1 for b in bit_positions(key, level, len(words) * 64))
+        hashes, words = self.filters[level]
+        return all(int(words[b >> 6]) >> (b & 63) & 1 for b in bit_positions(key, level, len(words) * 64, hashes))
 
     def __contains__(self, key: str) -> bool:
         for level in range(len(self.filters)):
@@ -50,18 +56,21 @@ class Cascade:
         return len(self.filters) % 2 == 1
 
 
-def _filter(keys: DataFrame, level: int) -> np.ndarray:
-    """A Bloom filter of all ``key`` values; bits are merged by Spark before they reach the driver."""
+def _filter(keys: DataFrame, level: int, others: int) -> tuple[int, np.ndarray]:
+    """A Bloom filter of all ``key`` values; bits are merged by Spark before they reach the driver.
+
+    About as many of ``others`` further keys pass it by chance as it has keys, or fewer.
+    """
     n = keys.count()
-    bits = 64
-    while bits < n * BITS_PER_KEY:
+    hashes, bits = max(HASHES, math.ceil(math.log2(max(1, others) / max(1, n)))), 64
+    while bits < n * hashes * BITS_PER_KEY / HASHES:
         bits *= 2
     if bits > MOST_BITS:
         raise ValueError(f"{n} keys need a filter of {bits} bits, more than the {MOST_BITS} that are sent to tasks")
 
     def words(batches):
         for pdf in batches:
-            at = np.array([b for k in pdf["key"] for b in bit_positions(k, level, bits)], dtype=np.int64)
+            at = np.array([b for k in pdf["key"] for b in bit_positions(k, level, bits, hashes)], dtype=np.int64)
             mask = np.left_shift(np.uint64(1), (at & 63).astype(np.uint64)).view(np.int64)
             yield pd.DataFrame({"word": at >> 6, "mask": mask})
 
@@ -69,7 +78,7 @@ def _filter(keys: DataFrame, level: int) -> np.ndarray:
     out = np.zeros(bits // 64, dtype=np.uint64)
     for part in merged.toArrow().to_batches():
         out[part.column(0).to_numpy()] = part.column(1).to_numpy().view(np.uint64)
-    return out
+    return hashes, out
 
 
 def _let_through(cascade: Cascade, level: int):
@@ -84,12 +93,12 @@ def build_cascade(universe: DataFrame, most_levels: int = 64) -> Cascade:
     """Cascade over ``universe`` (key, listed): distinct keys and whether each is on the list."""
     inside = universe.where("listed").select("key")
     outside = universe.where("not listed").select("key")
-    filters: list[np.ndarray] = []
+    filters: list[tuple[int, np.ndarray]] = []
     while not inside.isEmpty() or not filters:
         if len(filters) == most_levels:
             raise RuntimeError("the filter cascade did not end")
         level = len(filters)
-        filters.append(_filter(inside, level))
+        filters.append(_filter(inside, level, outside.count()))
         inside, outside = settle(outside.where(_let_through(Cascade(filters[:]), level)("key"))), inside
     return Cascade(filters)
 
