@@ -163,3 +163,11 @@ def test_stream_tables_read_back_like_batch_tables(spark, sf001, scratch):
         absent = [c for c in ls.ALL_ROWS_COLUMNS if c not in want.columns]
         assert got.where(F.coalesce(*[F.col(c).cast("string") for c in absent]).isNotNull()).isEmpty()
     rows.unpersist()
+
+
+def test_each_folder_is_written_by_few_tasks(spark, scratch):
+    out = os.path.join(scratch, "links")
+    links = spark.range(800).repartition(8).select((F.col("id") % 20).alias("crawl_id"), F.col("id").cast("string"))
+    assert {tuple(r) for r in ls.write_by_crawl(links, out).collect()} == {(crawl, 40) for crawl in range(20)}
+    written = spark.read.option("header", True).csv(out)
+    assert written.count() == 800 and len(written.inputFiles()) == 20
