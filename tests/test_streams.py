@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck_rows
 from tidemark.plans import playlists
 from tidemark.plans.statements import load_sql
-from tidemark.sources.landed import LANDED_TABLES, read_landed_raw
+from tidemark.sources.landed import ENVELOPES, LANDED_TABLES, read_landed_raw
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming import commerce as cs
 from tidemark.streaming import landed as ls
@@ -166,6 +166,19 @@ def test_stream_tables_read_back_like_batch_tables(spark, sf001, scratch):
 
 
 def test_each_folder_is_written_by_few_tasks(spark, scratch):
+    # Responses made up for this test: 40 listing pages of one crawl.
+    pages = spark.range(40).select(F.lit(7).cast("long").alias("crawl_id"), F.lit("pop").alias("category_id"),
+                                   F.col("id").cast("int").alias("page_offset"), F.lit(200).alias("http_status"),
+                                   F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("fetched_at"),
+                                   F.concat(F.lit('{"n": '), "id", F.lit("}")).alias("body"))
+    landing = os.path.join(scratch, "landing")
+    for table in LANDED_TABLES:
+        rows = pages if table == "listing_pages" else spark.createDataFrame([], ENVELOPES[table])
+        land(rows, landing, table)
+    raw = ls.ingest(spark, landing, os.path.join(scratch, "raw"), os.path.join(scratch, "ck"))
+    assert raw.count() == 40
+    assert len(ls.read_raw(spark, os.path.join(scratch, "raw")).inputFiles()) == 1
+
     out = os.path.join(scratch, "links")
     links = spark.range(800).repartition(8).select((F.col("id") % 20).alias("crawl_id"), F.col("id").cast("string"))
     assert {tuple(r) for r in ls.write_by_crawl(links, out).collect()} == {(crawl, 40) for crawl in range(20)}

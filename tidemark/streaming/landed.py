@@ -16,7 +16,7 @@ one typed raw layout. From there:
 
 The raw table is partitioned by source and by a bucket of the crawl id, so the
 playlist job reads back only the buckets of the crawls it re-judges. Rows are
-brought together before they are written by crawl, so the number of
+brought together before they are written by bucket or by crawl, so the number of
 files follows the data and not the number of tasks times the number of folders.
 """
 
@@ -108,8 +108,11 @@ def ingest(spark: SparkSession, landing: str, raw_path: str, checkpoint: str,
     """Append every distinct landed row under ``landing`` to the raw table at ``raw_path``."""
     rows = distinct_rows(landed_stream(spark, landing, max_files))
     rows = rows.withColumn("crawl_bucket", F.pmod(F.col("crawl_id"), F.lit(RAW_BUCKETS)).cast("int"))
+    # A folder is written by as many tasks as keep all of them busy, not by every task.
+    slices = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // RAW_BUCKETS)
+    rows = rows.repartition("source", "crawl_bucket", F.pmod(F.xxhash64("playlist_id", "page_offset"), F.lit(slices)))
     writer = (rows.writeStream.format("parquet").outputMode("append").option("path", raw_path)
-                  .partitionBy("source", "crawl_bucket"))
+                  .option("compression", "zstd").partitionBy("source", "crawl_bucket"))
     run_until_caught_up(writer, checkpoint, "landed_ingest")
     return read_raw(spark, raw_path).select(*RAW_COLUMNS)
 
