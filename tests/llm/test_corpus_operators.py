@@ -107,6 +107,40 @@ def test_texts_with_one_header_never_meet_in_one_task(spark, monkeypatch):
     assert Counter(map(tuple, got)) == without_repeats([(i, t.encode()) for i, t in texts])
 
 
+def test_a_common_passage_takes_few_rows(spark, monkeypatch):
+    rng, settled, made = random.Random(7), repeats.settle_whole_stretches, spark.sparkContext.accumulator(0)
+    passage = sentence(rng, 80)[:290]
+    texts = [(i, sentence(rng, 50) + passage + sentence(rng, 50)) for i in range(300)]
+
+    def count_rows(batches):
+        for batch in settled(batches):
+            made.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(repeats, "settle_whole_stretches", count_rows)
+    found = repeated_spans(spark.createDataFrame(texts, "doc_id long, text string"), block_rows=20)
+    got = found.select("doc_id", kept_sha256("text", "spans")).collect()
+    assert Counter(map(tuple, got)) == without_repeats([(i, t.encode()) for i, t in texts])
+    # Each text repeats some 90 strings of the passage; a row for each would make 27,000.
+    assert 0 < made.value < 40 * len(texts)
+
+
+def test_every_string_has_one_anchor_and_copies_the_same():
+    rng = random.Random(8)
+    passage = sentence(rng, 70)
+    texts = [t.encode() for t in (sentence(rng, 40) + passage, "the " * 150 + passage + " of" * 150, passage[:199], "", "=" * 400, passage)]
+    offsets = np.cumsum([0] + [len(t) for t in texts])
+    data = b"".join(texts)
+    at, _, first, last = repeats.anchors(np.frombuffer(data, np.uint8), offsets, 200)
+    starts = [s for a, b in zip(first, last) for s in range(a, b + 1)]
+    assert starts == [s for a, b in zip(offsets, offsets[1:]) for s in range(a, b - 199)]
+    places = defaultdict(set)
+    for anchor, a, b in zip(at, first, last):
+        for s in range(a, b + 1):
+            places[data[s:s + 200]].add(int(anchor) - s)
+    assert all(len(p) == 1 and 0 <= min(p) <= 168 for p in places.values())
+
+
 def test_line_dedup(docs, rows, nothing):
     word, seen, want = re.compile(rb"[0-9A-Za-z\x80-\xff]+"), [], {}
     for i, text in sorted((r[0], r[1]) for r in rows[:-2] if r[1] is not None):

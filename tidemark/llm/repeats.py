@@ -5,22 +5,26 @@ position at length 2n is the rank of the pair (its rank at n, the rank n bytes
 on). Positions whose rank is unique can't start a repeat and leave.
 
 Not every byte needs a rank. The first ranks, of 32-byte strings, are taken at
-anchors only: positions whose string hash is least in some window of 169
-positions. Any 200-byte string holds such a window, and copies of it hold the
-same anchors, so it is enough to look around anchors that occur more than once.
-Spark sorts anchors by rank and then by the rank of all 368 bytes that a repeat
-over them could touch. Unique anchors leave, and those whose whole surroundings
-occur again are done. What is left lies at the edges of copies: there, positions
+anchors only. A 200-byte string holds 169 positions of 32-byte strings; its
+anchor is the first of those whose hash is least. Copies of a string have the
+same anchor, so it is enough to compare the strings of equal anchors, and every
+string is compared once. Neighbours mostly share their anchor and are kept
+together. Spark sorts anchors by rank and then by the rank of all that their
+strings cover. Unique anchors leave, and those whose whole surroundings occur
+again are done. What is left lies at the edges of copies: there, positions
 around anchors of one rank meet in one task, and doubling goes on from 50 to 100
 to 200 bytes until a position is unique or has reached the full length. Where
-one anchor starts too many different stretches for a task, as after a header
-that many texts share, every 200-byte string over it is hashed instead and equal
-hashes are found by sorting. That takes more rows for an anchor, but their number
-grows with the anchors only.
+one anchor starts too many different stretches for a task, as around a passage
+that many texts share, its strings are sorted out by ranges of neighbours. What
+all strings of a range have in common is ranked first: if it occurs once, none
+of them repeats. If all that they cover occurs again, all of them do. Only
+ranges between the two are cut into shorter ones, down to single strings, so an
+anchor takes a few rows for each end of what it shares.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 
@@ -35,35 +39,42 @@ from tidemark.llm.documents import settle, split_at_groups, whole_groups
 from tidemark.llm.text_bytes import Sums, mix, slices
 
 ANCHOR_BYTES = 32
-NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: How many times shorter ranges of strings become when they are cut.
+RANGE_PARTS = 4
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
-    """Least or greatest value of each window of ``width``, in two running passes over blocks."""
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Least value of each window of ``width``, in two running passes over blocks."""
     n = len(values) - width + 1
-    padded = np.full(-(-len(values) // width) * width, fill, np.uint64)
+    padded = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     padded[:len(values)] = values
     blocks = padded.reshape(-1, width)
-    forward = pick.accumulate(blocks, axis=1).ravel()
-    backward = pick.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return pick(backward[:n], forward[width - 1:width - 1 + n])
+    forward = np.minimum.accumulate(blocks, axis=1).ravel()
+    backward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(backward[:n], forward[width - 1:width - 1 + n])
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Position and 32-byte name of every anchor in texts of at least ``length`` bytes."""
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every anchor's position and 32-byte name, and where the first and last string of ``length`` bytes that has it start."""
     width = length - ANCHOR_BYTES + 1
+    if len(data) < length:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     names = Sums(data).every(ANCHOR_BYTES)
-    if not len(names):
-        return np.empty(0, np.int64), names
-    # Strings that run into the next text are no candidates.
-    over = (offsets[1:-1, None] - np.arange(1, ANCHOR_BYTES)).ravel()
-    names[over[(over >= 0) & (over < len(names))]] = NEVER
-    least = _sliding(np.concatenate([names, np.full(width - 1, NEVER)]), width, np.minimum, int(NEVER))
-    chosen = _sliding(np.concatenate([np.zeros(width - 1, np.uint64), least]), width, np.maximum, 0)
-    at = np.flatnonzero((chosen == names) & (names != NEVER))
-    row = np.searchsorted(offsets, at, "right") - 1
-    at = at[offsets[row + 1] - offsets[row] >= length]
-    return at, names[at]
+    least = _least(names, width)
+    # Strings that run into the next text don't count.
+    inside = np.ones(len(least) + 2, bool)
+    inside[[0, -1]] = False
+    over = (offsets[1:-1, None] - np.arange(1, length)).ravel()
+    inside[over[(over >= 0) & (over < len(least))] + 1] = False
+    # The anchor changes when a lower name comes in or the anchor itself is left behind.
+    fresh = np.ones(len(least) + 1, bool)
+    fresh[1:-1] = (least[1:] != least[:-1]) | (names[:len(least) - 1] == least[:-1])
+    first = np.flatnonzero(inside[1:-1] & (fresh[:-1] | ~inside[:-2]))
+    last = np.flatnonzero(inside[1:-1] & (fresh[1:] | ~inside[2:]))
+    at, name = last.copy(), least[last]
+    ahead = np.flatnonzero(names[last] != name)
+    at[ahead] += (names[last[ahead, None] + np.arange(width)] == name[ahead, None]).argmax(axis=1)
+    return at, name, first, last
 
 
 def repeated_starts(data: np.ndarray, offsets: np.ndarray, anchor: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
@@ -95,9 +106,45 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, anchor: np.ndarray, g
         reached += on
 
 
-def _stretch(at: int, size: int, length: int) -> tuple[int, int]:
-    """All strings of ``length`` bytes that hold the anchor at ``at`` lie between these bytes."""
-    return max(0, at + ANCHOR_BYTES - length), min(size, at + length)
+def cut_ranges(batches, step: int, length: int):
+    """Cut ranges of neighbouring strings of ``length`` bytes where their distance from the anchor is a multiple of ``step``.
+
+    A range's strings start from ``low`` to ``high`` bytes after their anchor
+    ``at``; ``stretch`` is all that they cover. The new ``name`` is the hash of
+    what any strings between the two cuts have in common, ``whole`` that of all
+    that the range covers.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        offsets, data = binary_slices(batch.column("stretch"))
+        sums, raw = Sums(data), data.tobytes()
+        names = batch.column("name").to_numpy().view(np.uint64)
+        low, high = batch.column("low").to_numpy(), batch.column("high").to_numpy()
+        cells = low // step
+        for cell in range(int((high // step - cells).max()) + 1):
+            begin = (cells + cell) * step
+            row = np.flatnonzero(begin <= high)
+            begin = begin[row]
+            first, last = np.maximum(low[row], begin), np.minimum(high[row], begin + step - 1)
+            # Distances from the anchor plus this are places in ``data``.
+            shift = offsets[row] - low[row]
+            name = mix(sums.between(begin + step - 1 + shift, begin + length + shift) + mix(names[row] ^ mix(begin.view(np.uint64))))
+            whole = mix(sums.between(first + shift, last + length + shift) + first.view(np.uint64))
+            # Single strings are not cut again.
+            parts = ([raw[i:j] for i, j in zip((first + shift).tolist(), (last + length + shift).tolist())] if step > 1
+                     else [None] * len(row))
+            yield pa.record_batch([pa.array(name.view(np.int64)), pa.array(whole.view(np.int64)),
+                                   *(batch.column(c).take(pa.array(row)) for c in ("doc_id", "tag", "at")),
+                                   pa.array(first), pa.array(last), pa.array(parts, pa.binary())],
+                                  names=["name", "whole", "doc_id", "tag", "at", "low", "high", "stretch"])
+
+
+def binary_slices(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and bytes of a binary column without nulls."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    return offsets - offsets[0], np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
 
 
 def settle_whole_stretches(batches):
@@ -128,7 +175,7 @@ def settle_whole_stretches(batches):
         first = first[name[first] != mixed] if mixed is not None else first
         for places, is_open in ((covered, False), (np.union1d(other, first - 1), True)):
             taken = rows.take(pa.array(places)).combine_chunks()
-            yield from taken.select(["name", "doc_id", "tag", "at"]).append_column(
+            yield from taken.drop_columns(["whole"]).append_column(
                 "open", pa.array(np.full(len(places), is_open))).to_batches()
         if len(other):
             mixed = name[other[-1]]
@@ -153,54 +200,52 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 2048,
     def find(batches):
         for batch in batches:
             for first, offsets, data in slices(batch.column("text")):
-                at, names = anchors(data, offsets, length)
+                at, names, low, high = anchors(data, offsets, length)
                 row = np.searchsorted(offsets, at, "right") - 1
-                begin = np.maximum(offsets[row], at + ANCHOR_BYTES - length)
-                whole = Sums(data).between(begin, np.minimum(offsets[row + 1], at + length))
-                whole = mix(whole + (at - begin).view(np.uint64))
+                whole = mix(Sums(data).between(low, high + length) + (at - low).view(np.uint64))
                 yield pa.record_batch([pa.array(names.view(np.int64)), pa.array(whole.view(np.int64)),
                                        batch.column("doc_id").take(pa.array(row + first)),
-                                       batch.column("tag").take(pa.array(row + first)), pa.array(at - offsets[row])],
-                                      names=["name", "whole", "doc_id", "tag", "at"])
+                                       batch.column("tag").take(pa.array(row + first)), pa.array(at - offsets[row]),
+                                       pa.array(low - at), pa.array(high - at)],
+                                      names=["name", "whole", "doc_id", "tag", "at", "low", "high"])
 
-    found = texts.mapInArrow(find, f"name long, whole long, doc_id {id_type}, tag long, at long")
+    place = f"doc_id {id_type}, tag long, at long, low long, high long"
+    found = texts.mapInArrow(find, f"name long, whole long, {place}")
     ranked = settle(found.repartition("name").sortWithinPartitions("name", "whole")
-                         .mapInArrow(settle_whole_stretches, f"name long, doc_id {id_type}, tag long, at long, open boolean"))
-    undecided = ranked.where("open").select(F.col("name").alias("meet"), "doc_id", "tag", "at")
+                         .mapInArrow(settle_whole_stretches, f"name long, {place}, open boolean"))
+    undecided = ranked.where("open").select(F.col("name").alias("meet"), "doc_id", "tag", "at", "low", "high")
     common = settle(undecided.groupBy("meet").count().where(F.col("count") > block_rows).select("meet"))
 
-    def by_text(rows, place):
-        return rows.groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).agg(F.collect_set(place).alias("places"))
-
-    places = by_text(undecided.join(common, "meet", "left_anti"), F.struct("meet", "at"))
     same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag"))
 
     def cut_out(batches):
-        names = ["meet", "doc_id", "tag", "at", "stretch"]
+        names = ["name", "doc_id", "tag", "at", "low", "high", "stretch"]
         for batch in batches:
-            kinds = [pa.int64(), batch.column("doc_id").type, pa.int64(), pa.int64(), pa.binary()]
-            columns = ([], [], [], [], [])
+            kinds = [pa.int64(), batch.column("doc_id").type, *[pa.int64()] * 4, pa.binary()]
+            columns = tuple([] for _ in names)
             for doc, tag, text, places in zip(*(batch.column(c) for c in ("doc_id", "tag", "text", "places"))):
-                raw = text.as_py().encode()
-                for place in places.as_py():
-                    start, end = _stretch(place["at"], len(raw), length)
-                    for column, value in zip(columns, (place["meet"], doc.as_py(), tag.as_py(), place["at"], raw[start:end])):
+                raw, doc, tag = text.as_py().encode(), doc.as_py(), tag.as_py()
+                for meet, at, low, high in (place.values() for place in places.as_py()):
+                    for column, value in zip(columns, (meet, doc, tag, at, low, high, raw[at + low:at + high + length])):
                         column.append(value)
                 if len(columns[0]) >= 5_000:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
-                    columns = ([], [], [], [], [])
+                    columns = tuple([] for _ in names)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
+    def stretches(rows):
+        places = (rows.groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"))
+                      .agg(F.collect_set(F.struct("meet", "at", "low", "high")).alias("places")))
+        return (texts.join(places, same_text).select("doc_id", "tag", "text", "places")
+                     .mapInArrow(cut_out, f"name long, {place}, stretch binary"))
+
     def double(batches):
         # Each row stands for some 170 positions, so few rows are taken at once.
-        for group in (part for table in whole_groups(batches, "meet") for part in split_at_groups(table, "meet", 1_000)):
-            stretches = group.column("stretch").combine_chunks().cast(pa.large_binary())
-            offsets = np.frombuffer(stretches.buffers()[1], np.int64)[stretches.offset:stretches.offset + len(stretches) + 1]
-            data = np.frombuffer(stretches.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-            offsets = offsets - offsets[0]
-            at = group.column("at").to_numpy()
-            begin = np.maximum(0, at + ANCHOR_BYTES - length)
-            starts = np.sort(repeated_starts(data, offsets, at - begin, group.column("meet").to_numpy(), length))
+        for group in (part for table in whole_groups(batches, "name") for part in split_at_groups(table, "name", 1_000)):
+            offsets, data = binary_slices(group.column("stretch").combine_chunks())
+            low = group.column("low").to_numpy()
+            begin = group.column("at").to_numpy() + low
+            starts = np.sort(repeated_starts(data, offsets, -low, group.column("name").to_numpy(), length))
             row = np.searchsorted(offsets, starts, "right") - 1
             fresh = np.ones(len(starts), bool)
             fresh[1:] = (row[1:] != row[:-1]) | (np.diff(starts) > length)
@@ -213,37 +258,23 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_rows: int = 2048,
                                    pa.array(starts[first] + shift), pa.array(starts[last] + shift + length)],
                                   names=["doc_id", "tag", "start", "end"])
 
-    def strings(batches):
-        for batch in batches:
-            for first, offsets, data in slices(batch.column("text")):
-                places = batch.column("places").slice(first, len(offsets) - 1)
-                row = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
-                at = places.flatten().to_numpy() + offsets[row]
-                low = np.maximum(offsets[row], at + ANCHOR_BYTES - length)
-                sizes = np.minimum(at, offsets[row + 1] - length) - low + 1
-                # A string over several anchors counts once.
-                start = np.unique(np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes))
-                row = np.searchsorted(offsets, start, "right") - 1
-                yield pa.record_batch([pa.array(Sums(data).between(start, start + length).view(np.int64)),
-                                       batch.column("doc_id").take(pa.array(row + first)),
-                                       batch.column("tag").take(pa.array(row + first)), pa.array(start - offsets[row])],
-                                      names=["name", "doc_id", "tag", "at"])
-
-    covered = (texts.join(places, same_text).select("doc_id", "tag", "text", "places")
-                    .mapInArrow(cut_out, f"meet long, doc_id {id_type}, tag long, at long, stretch binary")
-                    .repartition("meet").sortWithinPartitions("meet")
-                    .mapInArrow(double, f"doc_id {id_type}, tag long, start long, end long"))
+    covered = (stretches(undecided.join(common, "meet", "left_anti"))
+               .repartition("name").sortWithinPartitions("name")
+               .mapInArrow(double, f"doc_id {id_type}, tag long, start long, end long"))
+    span = ["doc_id", "tag", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high") + length).alias("end")]
     if not common.isEmpty():
-        crowded = by_text(undecided.join(common, "meet", "left_semi"), F.col("at"))
-        repeated = (texts.join(crowded, same_text).select("doc_id", "tag", "text", "places")
-                         .mapInArrow(strings, f"name long, doc_id {id_type}, tag long, at long")
-                         .repartition("name").sortWithinPartitions("name").withColumn("whole", F.col("name"))
-                         .mapInArrow(settle_whole_stretches, f"name long, doc_id {id_type}, tag long, at long, open boolean"))
-        covered = covered.unionByName(repeated.select("doc_id", "tag", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
-    # Ends may lie past the text's; they are cut when pieces are joined.
-    covered = covered.unionByName(ranked.where("not open").select(
-        "doc_id", "tag", F.greatest(F.lit(0), F.col("at") + ANCHOR_BYTES - length).cast("long").alias("start"),
-        (F.col("at") + length).alias("end")))
+        ranges = stretches(undecided.join(common, "meet", "left_semi"))
+        steps = [1]
+        while steps[0] * RANGE_PARTS < length - ANCHOR_BYTES:
+            steps.insert(0, steps[0] * RANGE_PARTS)
+        for step in steps:
+            ranges = (ranges.mapInArrow(functools.partial(cut_ranges, step=step, length=length),
+                                        f"name long, whole long, {place}, stretch binary")
+                            .repartition("name").sortWithinPartitions("name", "whole")
+                            .mapInArrow(settle_whole_stretches, f"name long, {place}, stretch binary, open boolean"))
+            covered = covered.unionByName(ranges.where("not open").select(*span))
+            ranges = ranges.where("open")
+    covered = covered.unionByName(ranked.where("not open").select(*span))
     pieces = (covered.groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"))
                      .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("pieces")))
     joined = texts.join(pieces, same_text, "left").select("doc_id", "text", "pieces")
